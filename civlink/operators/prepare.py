@@ -51,10 +51,11 @@ def distinct_lines(probe: DataFrame) -> DataFrame:
     return probe.dropDuplicates(list(LINE_KEY))
 
 
-def prepare_probe(probe: DataFrame, fill_names: bool = True) -> DataFrame:
+def prepare_probe(probe: DataFrame, fill_names: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Distinct probe lines with filled full name, derived initials, parsed birth date.
 
-    Other fields stay raw: no trimming or case change.
+    Other fields stay raw: no trimming or case change. Columns named in `extra`
+    (such as received_at) are carried along after the line key.
     """
     full = F.col("full_name")
     if fill_names:
@@ -62,6 +63,7 @@ def prepare_probe(probe: DataFrame, fill_names: bool = True) -> DataFrame:
     return distinct_lines(probe).select(
         "batch_id",
         "line_no",
+        *extra,
         "national_id",
         "given_names",
         "surnames",

@@ -93,3 +93,36 @@ def applicable_rules(rules: Iterable[Rule], available: Iterable[str]) -> tuple[R
     """Rules whose every needed column is available."""
     have = set(available)
     return tuple(r for r in rules if set(r.needed_columns) <= have)
+
+
+# The standard rule book: exact rules D01-D14 on raw-text keys (D07, D08, D13
+# and D14 guarded against keys shared by several registry rows), then the fuzzy
+# rules F01 (same sex and birth instant) and F02 (same sex, births less than 30
+# days apart), both accepting name scores below 0.2.
+_NAMES = ("given_names", "surnames", "full_name")
+STANDARD_RULES = (
+    Rule("D01", 1, EXACT, ("national_id", "given_names", "surnames")),
+    Rule("D02", 2, EXACT, ("national_id", "full_name")),
+    Rule("D03", 3, EXACT, ("national_id", "sex", "birth_date")),
+    Rule("D04", 4, EXACT, ("given_names", "surnames", "sex", "birth_date")),
+    Rule("D05", 5, EXACT, ("full_name", "sex", "birth_date")),
+    Rule("D06", 6, EXACT, ("national_id", "initials", "sex")),
+    Rule("D07", 7, EXACT, ("mother_id", "birth_date", "sex"), guarded=True),
+    Rule("D08", 8, EXACT, ("father_id", "birth_date", "sex"), guarded=True),
+    Rule("D09", 9, EXACT, ("mother_id", "given_names", "surnames")),
+    Rule("D10", 10, EXACT, ("mother_id", "full_name")),
+    Rule("D11", 11, EXACT, ("father_id", "given_names", "surnames")),
+    Rule("D12", 12, EXACT, ("father_id", "full_name")),
+    Rule("D13", 13, EXACT, ("mother_id", "initials", "sex"), guarded=True),
+    Rule("D14", 14, EXACT, ("father_id", "initials", "sex"), guarded=True),
+    Rule("F01", 15, FUZZY, ("sex", "birth_date"), name_columns=_NAMES, band_days=0, max_score=0.2),
+    Rule("F02", 16, FUZZY, ("sex",), name_columns=_NAMES, band_days=30, max_score=0.2),
+)
+
+
+def standard_rule(code: str) -> Rule:
+    """One rule of the standard rule book by its code."""
+    for r in STANDARD_RULES:
+        if r.code == code:
+            return r
+    raise KeyError(code)
