@@ -17,10 +17,12 @@ scoring stay in Spark.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Mapping
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,10 @@ MAX_RANKED_BIGRAMS = 1 << 16
 _KNOWN_BASE = 1 << 43
 _CODE_SHIFT = 1 << 21
 
+# The per-name helpers below travel to the Python workers with the UDF, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROFILE_TYPE = T.StructType(
     [
         T.StructField("keys", T.ArrayType(T.LongType())),
@@ -50,8 +56,9 @@ def bigram_order(names: DataFrame, columns: list[str], limit: int = MAX_RANKED_B
     Counting is a map-side-combined aggregate; only the `limit` most frequent
     codes reach the driver. Rank grows with frequency (rarest first).
     """
-    codes = names.select(F.explode(F.array_union(*[F.coalesce(bigram_codes(c), F.array().cast("array<long>")) for c in columns])
-                                   if len(columns) > 1 else bigram_codes(columns[0])).alias("code"))
+    empty = F.array().cast("array<long>")
+    every = F.array_distinct(F.concat(*[F.coalesce(bigram_codes(c), empty) for c in columns]))
+    codes = names.select(F.explode(every).alias("code"))
     top = codes.groupBy("code").count().orderBy(F.desc("count"), F.asc("code")).limit(limit).collect()
     ordered = sorted(((r["count"], r["code"]) for r in top))
     return {code: _KNOWN_BASE + i for i, (_, code) in enumerate(ordered)}

@@ -31,9 +31,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civlink.functions.similarity import bigram_profile, name_score, passes, profile_distance
+from civlink.functions.profiles import bigram_order, prefix, profile_udf
+from civlink.functions.similarity import name_score, passes, profile_distance
 from civlink.operators.exact import LINE_KEY, keep_first_rule
 from civlink.operators.rules import Rule
+from civlink.session import materialize
 
 SECONDS_PER_DAY = 86400
 DEFAULT_PAIRS_PER_TASK = 20_000_000
@@ -47,28 +49,49 @@ def _name_roles(rule: Rule) -> tuple[str, str, str]:
     return g, s, f
 
 
+# Cosine bounds a passing pair must exceed. score < max_score needs either the
+# full-name cosine above 1 - max_score, or the mean of the given-name and
+# surname cosines above it, and then each of them above 1 - 2 * max_score.
+# A small margin keeps the bound safe against rounding of the score.
+_MARGIN = 1e-9
+
+
+def _bounds(max_score: float) -> tuple[float, float]:
+    return 1.0 - max_score - _MARGIN, 1.0 - 2.0 * max_score - _MARGIN
+
+
 def _profiled(
-    df: DataFrame, id_cols: Sequence[str], block: Sequence[str], names: Sequence[str], prune: bool, dedupe: bool
+    df: DataFrame,
+    id_cols: Sequence[str],
+    block: Sequence[str],
+    names: Sequence[str],
+    order: dict[int, int],
+    max_score: float,
+    dedupe: bool,
 ) -> DataFrame:
-    """Rows with a usable block and birth instant, plus bigram lists and norms.
+    """Rows with a usable block and birth instant, and the three name profiles.
 
     With dedupe, identical rows collapse first (map-side), so a group of copied
-    registry rows is compared once.
+    registry rows is compared once. Rows that can pass neither bound (no full
+    name and no given-name profile) are left out.
     """
     g, s, f = names
+    t_full, t_part = _bounds(max_score)
     out = df.select(*id_cols, *block, "birth_ts", *dict.fromkeys(names))
     if dedupe:
         out = out.dropDuplicates()
     cond = F.col("birth_ts").isNotNull()
     for c in block:
         cond = cond & F.col(c).isNotNull()
-    out = out.where(cond)
-    out = out.select("*", *[bigram_profile(c).alias(f"_pf_{c}") for c in dict.fromkeys(names)])
-    if prune:
-        out = out.where(
-            F.col(f"_pf_{f}").isNotNull() | (F.col(f"_pf_{g}").isNotNull() & F.col(f"_pf_{s}").isNotNull())
-        )
-    return out
+    out = out.where(cond & ((F.length(f) >= 2) | ((F.length(g) >= 2) & (F.length(s) >= 2))))
+    return out.select(
+        *id_cols,
+        *block,
+        "birth_ts",
+        profile_udf(order, t_full)(F.col(f)).alias("_pf_full"),
+        profile_udf(order, t_part)(F.col(g)).alias("_pf_given"),
+        profile_udf(order, 1.0)(F.col(s)).alias("_pf_sur"),
+    )
 
 
 def _split_counts(rn: Column, pn: Column, pairs_per_task: int) -> tuple[Column, Column]:
@@ -79,53 +102,86 @@ def _split_counts(rn: Column, pn: Column, pairs_per_task: int) -> tuple[Column,
     return nr, np_
 
 
+def _with_bucket(df: DataFrame, band_days: int, probe_side: bool) -> DataFrame:
+    if band_days > 0:
+        b = F.floor(F.unix_seconds("birth_ts") / F.lit(band_days * SECONDS_PER_DAY))
+        return df.withColumn("_bucket", F.explode(F.array(b - 1, b, b + 1)) if probe_side else b)
+    return df.withColumn("_bucket", F.unix_micros("birth_ts"))
+
+
+def _shared_prefix_pairs(
+    p: DataFrame,
+    r: DataFrame,
+    cell: Sequence[str],
+    profile: str,
+    pairs_per_task: int,
+) -> DataFrame:
+    """Pairs of one cell sharing a prefix bigram of `profile`, each pair once.
+
+    Both sides are exploded to one row per prefix bigram and joined on
+    (cell, bigram); a pair sharing several prefix bigrams is kept only at the
+    smallest one. Large (cell, bigram) groups are split into slices so that no
+    task handles more than about `pairs_per_task` pairs.
+    """
+    def tokens(df: DataFrame) -> DataFrame:
+        return df.withColumn("_tok", F.explode(prefix(F.col(profile))))
+
+    pt, rt = tokens(p), tokens(r)
+    key = [*cell, "_tok"]
+    rc = rt.groupBy(*key).agg(F.count(F.lit(1)).alias("_rn"))
+    pc = pt.groupBy(*key).agg(F.count(F.lit(1)).alias("_pn"))
+    nr, np_ = _split_counts(F.col("_rn"), F.col("_pn"), pairs_per_task)
+    cells = rc.join(pc, key).select(*key, nr.alias("_nr"), np_.alias("_np"))
+    rt = (
+        rt.join(cells, key)
+        .withColumn("_rs", F.pmod(F.xxhash64("registry_id", "birth_ts", *[c for c in r.columns if c.startswith("_pf")]), F.col("_nr")))
+        .withColumn("_ps", F.explode(F.sequence(F.lit(0), F.col("_np") - 1)))
+    )
+    pt = (
+        pt.join(cells, key)
+        .withColumn("_ps", F.pmod(F.xxhash64(*LINE_KEY), F.col("_np")))
+        .withColumn("_rs", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
+    )
+    keys = [*key, "_rs", "_ps"]
+    side_cols = [c for c in p.columns if c not in cell]
+    reg_cols = [c for c in r.columns if c not in cell]
+    pt = pt.select(*keys, *[F.col(c).alias(f"p_{c}") for c in side_cols])
+    rt = rt.select(*keys, *[F.col(c).alias(f"r_{c}") for c in reg_cols])
+    pairs = pt.join(rt, keys)
+    first_shared = F.array_min(
+        F.array_intersect(prefix(F.col(f"p_{profile}")), prefix(F.col(f"r_{profile}")))
+    )
+    return pairs.where(F.col("_tok") == first_shared).drop("_tok", "_rs", "_ps")
+
+
 def candidate_pairs(
     lines: DataFrame,
     registry: DataFrame,
     block: Sequence[str],
     names: Sequence[str],
     band_days: int,
-    prune: bool = True,
+    max_score: float,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
 ) -> DataFrame:
-    """Probe x registry pairs equal on `block` and born less than band_days apart.
+    """Probe x registry pairs that can score below max_score, each once.
 
-    band_days == 0 means the same birth instant. Returns the line key,
-    registry_id, gap in days, and both sides' name columns with bigram data
-    (prefixed p_ and r_).
+    Equal on `block`, born less than band_days apart (0: the same instant),
+    and sharing a prefix bigram of the full names or of the given names. No
+    pair whose score passes is missed (see the module notes). Returns the line
+    key, registry_id, gap in days and both sides' profiles (prefixed p_, r_).
     """
-    p = _profiled(lines, LINE_KEY, block, names, prune, dedupe=False)
-    r = _profiled(registry, ["registry_id"], block, names, prune, dedupe=True)
-    if band_days > 0:
-        width = band_days * SECONDS_PER_DAY
-        r = r.withColumn("_bucket", F.floor(F.unix_seconds("birth_ts") / F.lit(width)))
-        b = F.floor(F.unix_seconds("birth_ts") / F.lit(width))
-        p = p.withColumn("_bucket", F.explode(F.array(b - 1, b, b + 1)))
-    else:
-        r = r.withColumn("_bucket", F.unix_micros("birth_ts"))
-        p = p.withColumn("_bucket", F.unix_micros("birth_ts"))
+    if not 0.0 < max_score <= 0.5:
+        raise ValueError("prefix-filtered fuzzy matching needs 0 < max_score <= 0.5")
+    order = bigram_order(registry, list(dict.fromkeys(names)))
+    p = _with_bucket(_profiled(lines, LINE_KEY, block, names, order, max_score, dedupe=False), band_days, True)
+    r = _with_bucket(_profiled(registry, ["registry_id"], block, names, order, max_score, dedupe=True), band_days, False)
+    p, r = materialize(p), materialize(r)
     cell = [*block, "_bucket"]
-    rc = r.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rn"))
-    pc = p.groupBy(*cell).agg(F.count(F.lit(1)).alias("_pn"))
-    nr, np_ = _split_counts(F.col("_rn"), F.col("_pn"), pairs_per_task)
-    cells = rc.join(pc, cell).select(*cell, nr.alias("_nr"), np_.alias("_np"))
-
-    r_cols = [c for c in r.columns if c not in cell]
-    p_cols = [c for c in p.columns if c not in cell]
-    r = (
-        r.join(cells, cell)
-        .withColumn("_rs", F.pmod(F.xxhash64(*r_cols), F.col("_nr")))
-        .withColumn("_ps", F.explode(F.sequence(F.lit(0), F.col("_np") - 1)))
-    )
-    p = (
-        p.join(cells, cell)
-        .withColumn("_ps", F.pmod(F.xxhash64(*LINE_KEY), F.col("_np")))
-        .withColumn("_rs", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
-    )
-    keys = [*cell, "_rs", "_ps"]
-    r = r.select(*keys, *[F.col(c).alias(f"r_{c}") for c in r_cols])
-    p = p.select(*keys, *[F.col(c).alias(f"p_{c}") for c in p_cols])
-    pairs = p.join(r, keys)
+    by_full = _shared_prefix_pairs(p, r, cell, "_pf_full", pairs_per_task)
+    by_given = _shared_prefix_pairs(p, r, cell, "_pf_given", pairs_per_task)
+    full_shared = F.size(F.array_intersect(prefix(F.col("p__pf_full")), prefix(F.col("r__pf_full"))))
+    by_given = by_given.where(F.coalesce(full_shared, F.lit(0)) == 0)
+    pairs = by_full.unionByName(by_given)
     gap = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts")) / F.lit(float(SECONDS_PER_DAY))
     pairs = pairs.withColumn("day_gap", gap)
     if band_days > 0:
@@ -136,19 +192,22 @@ def candidate_pairs(
 
 
 def _dist(c: str) -> Column:
-    return profile_distance(F.col(f"p__pf_{c}"), F.col(f"r__pf_{c}"))
+    return profile_distance(F.col(f"p_{c}"), F.col(f"r_{c}"))
 
 
-def scored_pairs(pairs: DataFrame, names: Sequence[str]) -> DataFrame:
+def scored_pairs(pairs: DataFrame) -> DataFrame:
     """Add given_dist, surname_dist, full_dist and score to candidate pairs."""
-    g, s, f = names
     scored = pairs.select(
         *LINE_KEY,
         "registry_id",
         "day_gap",
         F.col("p_birth_ts").alias("p_birth_ts"),
         F.col("r_birth_ts").alias("r_birth_ts"),
-        F.struct(_dist(g).alias("given_dist"), _dist(s).alias("surname_dist"), _dist(f).alias("full_dist")).alias("_d"),
+        F.struct(
+            _dist("_pf_given").alias("given_dist"),
+            _dist("_pf_sur").alias("surname_dist"),
+            _dist("_pf_full").alias("full_dist"),
+        ).alias("_d"),
     )
     # The distances are computed once in a struct; the score reads its fields.
     return scored.select(
@@ -188,10 +247,9 @@ def fuzzy_rule_pairs(
     for group in _groups(rules):
         names = _name_roles(group[0])
         band = max(int(r.band_days or 0) for r in group)
-        prune = all((r.max_score or 0.0) <= 0.5 for r in group)
-        cand = candidate_pairs(lines, registry, group[0].block_columns, names, band, prune, pairs_per_task)
-        scored = scored_pairs(cand, names)
         top = max(float(r.max_score) for r in group)
+        cand = candidate_pairs(lines, registry, group[0].block_columns, names, band, top, pairs_per_task)
+        scored = scored_pairs(cand)
         scored = scored.where(passes(F.col("score"), top))
         aggs = []
         for r in group:
