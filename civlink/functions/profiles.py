@@ -1,4 +1,4 @@
-"""Bigram profiles with similarity-join prefixes, computed once per name.
+"""Per-name helpers of the fuzzy similarity join: prefixes and pair distances.
 
 For a cosine threshold t, order bigrams globally (rarest first) and take, for
 each name, the shortest leading run of its bigrams such that the remaining
@@ -8,10 +8,10 @@ outside one prefix, the cosine would be bounded by that prefix's remaining
 length, which is below t. Joining on prefix bigrams therefore finds every pair
 that can pass, while rare bigrams keep the candidate sets small.
 
-The profile (distinct bigram ranks in rank order, their counts, the vector
-length and the prefix length) is computed by an Arrow-batched pandas UDF, once
-per name on the map side; it is a short per-name helper, the joining and
-scoring stay in Spark.
+A name's prefix is computed by an Arrow-batched pandas UDF, once per name on
+the map side. The exact distances of the candidate pairs that survive the join
+are computed by a second pandas UDF. Both are short helpers; the blocking,
+joining, skew splitting and choice of pairs are Spark joins and aggregates.
 """
 
 from __future__ import annotations
@@ -40,12 +40,11 @@ _CODE_SHIFT = 1 << 21
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PROFILE_TYPE = T.StructType(
+DISTANCES_TYPE = T.StructType(
     [
-        T.StructField("keys", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("norm", T.DoubleType()),
-        T.StructField("plen", T.IntegerType()),
+        T.StructField("given_dist", T.DoubleType()),
+        T.StructField("surname_dist", T.DoubleType()),
+        T.StructField("full_dist", T.DoubleType()),
     ]
 )
 
@@ -69,46 +68,72 @@ def _rank(code: int, order: Mapping[int, int]) -> int:
     return code if r is None else r
 
 
-def _profile(name: str | None, order: Mapping[int, int], t: float) -> dict | None:
+def _prefix(name: str | None, order: Mapping[int, int], t: float) -> list[int] | None:
+    """Leading bigram ranks of a name whose remaining share of the length is below t."""
     if name is None or len(name) < 2:
         return None
     counts = Counter(ord(a) * _CODE_SHIFT + ord(b) for a, b in zip(name, name[1:]))
     ranked = sorted((_rank(c, order), n) for c, n in counts.items())
-    keys = [k for k, _ in ranked]
-    cnts = [n for _, n in ranked]
-    sq = sum(n * n for n in cnts)
+    sq = sum(n * n for _, n in ranked)
     # Keep bigrams while the rest (this one included) is at least t of the length.
     limit = t * t * sq
     rest = sq
-    plen = 0
-    for n in cnts:
+    out = []
+    for k, n in ranked:
         if rest < limit:
             break
-        plen += 1
+        out.append(k)
         rest -= n * n
-    return {"keys": keys, "counts": cnts, "norm": math.sqrt(sq), "plen": plen}
+    return out
 
 
-def profile_udf(order: Mapping[int, int], threshold: float):
-    """A pandas UDF mapping a name column to its PROFILE_TYPE struct for `threshold`."""
+def prefix_udf(order: Mapping[int, int], threshold: float):
+    """A pandas UDF mapping a name column to its similarity-join prefix for `threshold`."""
     frozen = dict(order)
     t = float(threshold)
 
-    @F.pandas_udf(PROFILE_TYPE)
-    def name_profile(names: pd.Series) -> pd.DataFrame:
-        rows = [_profile(n, frozen, t) for n in names]
-        return pd.DataFrame(
-            {
-                "keys": [r["keys"] if r else None for r in rows],
-                "counts": [r["counts"] if r else None for r in rows],
-                "norm": [r["norm"] if r else None for r in rows],
-                "plen": [r["plen"] if r else None for r in rows],
-            }
-        )
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def name_prefix(names: pd.Series) -> pd.Series:
+        return pd.Series([_prefix(n, frozen, t) for n in names], dtype=object)
 
-    return name_profile
+    return name_prefix
 
 
-def prefix(profile: Column) -> Column:
-    """The prefix bigram ranks of a profile."""
-    return F.slice(profile.getField("keys"), F.lit(1), profile.getField("plen"))
+def _counts(name: str | None, cache: dict) -> tuple[Counter, int] | None:
+    if name is None or len(name) < 2:
+        return None
+    hit = cache.get(name)
+    if hit is None:
+        c = Counter(name[i : i + 2] for i in range(len(name) - 1))
+        hit = cache[name] = (c, sum(n * n for n in c.values()))
+    return hit
+
+
+def _distance(a: tuple[Counter, int] | None, b: tuple[Counter, int] | None) -> float:
+    """1 - cosine of two bigram count vectors; 1.0 when a side has none."""
+    if a is None or b is None:
+        return 1.0
+    (ca, sa), (cb, sb) = a, b
+    if len(ca) > len(cb):
+        ca, cb = cb, ca
+    dot = sum(n * cb.get(k, 0) for k, n in ca.items())
+    return 1.0 - dot / math.sqrt(sa) / math.sqrt(sb)
+
+
+@F.pandas_udf(DISTANCES_TYPE)
+def name_distances(
+    p_given: pd.Series, p_sur: pd.Series, p_full: pd.Series, r_given: pd.Series, r_sur: pd.Series, r_full: pd.Series
+) -> pd.DataFrame:
+    """Bigram cosine distances of given names, surnames and full names of pairs.
+
+    Exactly the distance of civlink.functions.similarity, computed with one
+    bigram count per distinct name of the batch (pairs of one line arrive
+    together after the candidate join, so names repeat a lot).
+    """
+    cache: dict = {}
+    out = {"given_dist": [], "surname_dist": [], "full_dist": []}
+    for pg, ps, pf, rg, rs, rf in zip(p_given, p_sur, p_full, r_given, r_sur, r_full):
+        out["given_dist"].append(_distance(_counts(pg, cache), _counts(rg, cache)))
+        out["surname_dist"].append(_distance(_counts(ps, cache), _counts(rs, cache)))
+        out["full_dist"].append(_distance(_counts(pf, cache), _counts(rf, cache)))
+    return pd.DataFrame(out)

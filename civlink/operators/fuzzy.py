@@ -31,8 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civlink.functions.profiles import bigram_order, prefix, profile_udf
-from civlink.functions.similarity import name_score, passes, profile_distance
+from civlink.functions.profiles import bigram_order, name_distances, prefix_udf
+from civlink.functions.similarity import name_score, passes
 from civlink.operators.exact import LINE_KEY, keep_first_rule
 from civlink.operators.rules import Rule
 from civlink.session import materialize
@@ -69,28 +69,33 @@ def _profiled(
     max_score: float,
     dedupe: bool,
 ) -> DataFrame:
-    """Rows with a usable block and birth instant, and the three name profiles.
+    """Rows with a usable block and birth instant, their names and name prefixes.
 
     With dedupe, identical rows collapse first (map-side), so a group of copied
     registry rows is compared once. Rows that can pass neither bound (no full
-    name and no given-name profile) are left out.
+    name and no given-name and surname pair of 2+ characters) are left out.
     """
     g, s, f = names
     t_full, t_part = _bounds(max_score)
-    out = df.select(*id_cols, *block, "birth_ts", *dict.fromkeys(names))
+    out = df.select(
+        *id_cols,
+        *block,
+        "birth_ts",
+        F.col(g).alias("_given"),
+        F.col(s).alias("_sur"),
+        F.col(f).alias("_full"),
+    )
     if dedupe:
         out = out.dropDuplicates()
     cond = F.col("birth_ts").isNotNull()
     for c in block:
         cond = cond & F.col(c).isNotNull()
-    out = out.where(cond & ((F.length(f) >= 2) | ((F.length(g) >= 2) & (F.length(s) >= 2))))
+    usable = (F.length("_full") >= 2) | ((F.length("_given") >= 2) & (F.length("_sur") >= 2))
+    out = out.where(cond & usable)
     return out.select(
-        *id_cols,
-        *block,
-        "birth_ts",
-        profile_udf(order, t_full)(F.col(f)).alias("_pf_full"),
-        profile_udf(order, t_part)(F.col(g)).alias("_pf_given"),
-        profile_udf(order, 1.0)(F.col(s)).alias("_pf_sur"),
+        "*",
+        prefix_udf(order, t_full)(F.col("_full")).alias("_pre_full"),
+        prefix_udf(order, t_part)(F.col("_given")).alias("_pre_given"),
     )
 
 
@@ -124,7 +129,7 @@ def _shared_prefix_pairs(
     task handles more than about `pairs_per_task` pairs.
     """
     def tokens(df: DataFrame) -> DataFrame:
-        return df.withColumn("_tok", F.explode(prefix(F.col(profile))))
+        return df.withColumn("_tok", F.explode(profile))
 
     pt, rt = tokens(p), tokens(r)
     key = [*cell, "_tok"]
@@ -134,7 +139,7 @@ def _shared_prefix_pairs(
     cells = rc.join(pc, key).select(*key, nr.alias("_nr"), np_.alias("_np"))
     rt = (
         rt.join(cells, key)
-        .withColumn("_rs", F.pmod(F.xxhash64("registry_id", "birth_ts", *[c for c in r.columns if c.startswith("_pf")]), F.col("_nr")))
+        .withColumn("_rs", F.pmod(F.xxhash64("registry_id", "birth_ts", "_given", "_sur", "_full"), F.col("_nr")))
         .withColumn("_ps", F.explode(F.sequence(F.lit(0), F.col("_np") - 1)))
     )
     pt = (
@@ -148,9 +153,7 @@ def _shared_prefix_pairs(
     pt = pt.select(*keys, *[F.col(c).alias(f"p_{c}") for c in side_cols])
     rt = rt.select(*keys, *[F.col(c).alias(f"r_{c}") for c in reg_cols])
     pairs = pt.join(rt, keys)
-    first_shared = F.array_min(
-        F.array_intersect(prefix(F.col(f"p_{profile}")), prefix(F.col(f"r_{profile}")))
-    )
+    first_shared = F.array_min(F.array_intersect(F.col(f"p_{profile}"), F.col(f"r_{profile}")))
     return pairs.where(F.col("_tok") == first_shared).drop("_tok", "_rs", "_ps")
 
 
@@ -177,11 +180,11 @@ def candidate_pairs(
     r = _with_bucket(_profiled(registry, ["registry_id"], block, names, order, max_score, dedupe=True), band_days, False)
     p, r = materialize(p), materialize(r)
     cell = [*block, "_bucket"]
-    by_full = _shared_prefix_pairs(p, r, cell, "_pf_full", pairs_per_task)
-    by_given = _shared_prefix_pairs(p, r, cell, "_pf_given", pairs_per_task)
-    full_shared = F.size(F.array_intersect(prefix(F.col("p__pf_full")), prefix(F.col("r__pf_full"))))
+    by_full = _shared_prefix_pairs(p, r, cell, "_pre_full", pairs_per_task)
+    by_given = _shared_prefix_pairs(p, r, cell, "_pre_given", pairs_per_task)
+    full_shared = F.size(F.array_intersect(F.col("p__pre_full"), F.col("r__pre_full")))
     by_given = by_given.where(F.coalesce(full_shared, F.lit(0)) == 0)
-    pairs = by_full.unionByName(by_given)
+    pairs = by_full.unionByName(by_given).drop("p__pre_full", "p__pre_given", "r__pre_full", "r__pre_given")
     gap = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts")) / F.lit(float(SECONDS_PER_DAY))
     pairs = pairs.withColumn("day_gap", gap)
     if band_days > 0:
@@ -191,25 +194,10 @@ def candidate_pairs(
     return pairs.withColumnsRenamed({"p_batch_id": "batch_id", "p_line_no": "line_no", "r_registry_id": "registry_id"})
 
 
-def _dist(c: str) -> Column:
-    return profile_distance(F.col(f"p_{c}"), F.col(f"r_{c}"))
-
-
 def scored_pairs(pairs: DataFrame) -> DataFrame:
     """Add given_dist, surname_dist, full_dist and score to candidate pairs."""
-    scored = pairs.select(
-        *LINE_KEY,
-        "registry_id",
-        "day_gap",
-        F.col("p_birth_ts").alias("p_birth_ts"),
-        F.col("r_birth_ts").alias("r_birth_ts"),
-        F.struct(
-            _dist("_pf_given").alias("given_dist"),
-            _dist("_pf_sur").alias("surname_dist"),
-            _dist("_pf_full").alias("full_dist"),
-        ).alias("_d"),
-    )
-    # The distances are computed once in a struct; the score reads its fields.
+    d = name_distances("p__given", "p__sur", "p__full", "r__given", "r__sur", "r__full")
+    scored = pairs.select(*LINE_KEY, "registry_id", "day_gap", "p_birth_ts", "r_birth_ts", d.alias("_d"))
     return scored.select(
         *LINE_KEY,
         "registry_id",

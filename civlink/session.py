@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -31,11 +32,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a reused intermediate result.
 
     Writes a reliable checkpoint to the cluster's checkpoint folder, which
-    survives the loss of executors. Without a checkpoint folder the plan stays
-    lazy (correct, recomputed where needed).
+    survives the loss of executors. Without a checkpoint folder the result is
+    persisted (memory, then disk) with its lineage kept, so lost blocks are
+    recomputed.
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
 
 
