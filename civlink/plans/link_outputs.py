@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from civlink.operators.exact import LINE_KEY
 from civlink.operators.report import count_by_rule as rule_counts
 from civlink.operators.rules import select_rules
+from civlink.operators.setops import prune_by_key as key_pruned
 from civlink.operators.setops import prune_registry
 from civlink.plans.inputs import LinkageInputs
 from civlink.plans.linkage import AS_WRITTEN_EXACT, LinkResult, link
@@ -176,3 +177,10 @@ def rule_by_field_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.groupBy("fields_present", "rule").agg(F.count(F.lit(1)).alias("lines"))
 
 
+
+
+def prune_by_key(spark: SparkSession, data_dir: str, key: str = "national_id") -> DataFrame:
+    """Distinct registry rows, without those hit on `key` by exactly one unmatched line."""
+    src = LinkageInputs(spark, data_dir)
+    result = link(src.registry_raw(), src.probe_raw(), src.rules())
+    return key_pruned(src.registry_raw(), result.unmatched, key)

@@ -200,3 +200,29 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.join(counts, ["rule_a", "rule_b"], "left").select(
         "rule_a", "rule_b", F.coalesce("lines", F.lit(0)).cast("long").alias("lines")
     )
+
+
+def exact_match_on_keys(
+    spark: SparkSession,
+    data_dir: str,
+    keys: tuple[str, ...] = ("national_id", "birth_date"),
+    guarded: bool = False,
+) -> DataFrame:
+    """Ad hoc exact linkage on 1 to 5 chosen key columns, optionally guarded."""
+    src = LinkageInputs(spark, data_dir)
+    return ex.match_on_keys(src.lines(), src.registry(), list(keys), guarded=guarded)
+
+
+def fuzzy_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows, fuzzy-stage lines and candidate pairs of every (sex, birth instant) block."""
+    src = LinkageInputs(spark, data_dir)
+    lines, registry = src.lines(), src.registry()
+    pairs = ex.exact_cascade(lines, registry, exact_rules(src.rules()))
+    rest = unmatched(lines, pairs)
+    block = ["sex", "birth_ts"]
+    usable = F.col("sex").isNotNull() & F.col("birth_ts").isNotNull()
+    reg = registry.where(usable).groupBy(*block).agg(F.count(F.lit(1)).alias("registry_rows"))
+    probe = rest.where(usable).groupBy(*block).agg(F.count(F.lit(1)).alias("probe_lines"))
+    return reg.join(probe, block).select(
+        *block, "registry_rows", "probe_lines", (F.col("registry_rows") * F.col("probe_lines")).alias("candidate_pairs")
+    )
