@@ -165,6 +165,7 @@ def candidate_pairs(
     band_days: int,
     max_score: float,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    branches: Sequence[str] = ("full", "given"),
 ) -> DataFrame:
     """Probe x registry pairs that can score below max_score, each once.
 
@@ -180,11 +181,20 @@ def candidate_pairs(
     r = _with_bucket(_profiled(registry, ["registry_id"], block, names, order, max_score, dedupe=True), band_days, False)
     p, r = materialize(p), materialize(r)
     cell = [*block, "_bucket"]
-    by_full = _shared_prefix_pairs(p, r, cell, "_pre_full", pairs_per_task)
-    by_given = _shared_prefix_pairs(p, r, cell, "_pre_given", pairs_per_task)
-    full_shared = F.size(F.array_intersect(F.col("p__pre_full"), F.col("r__pre_full")))
-    by_given = by_given.where(F.coalesce(full_shared, F.lit(0)) == 0)
-    pairs = by_full.unionByName(by_given).drop("p__pre_full", "p__pre_given", "r__pre_full", "r__pre_given")
+    parts = []
+    if "full" in branches:
+        parts.append(_shared_prefix_pairs(p, r, cell, "_pre_full", pairs_per_task))
+    if "given" in branches:
+        by_given = _shared_prefix_pairs(p, r, cell, "_pre_given", pairs_per_task)
+        if "full" in branches:
+            # Pairs the full-name branch already found.
+            full_shared = F.size(F.array_intersect(F.col("p__pre_full"), F.col("r__pre_full")))
+            by_given = by_given.where(F.coalesce(full_shared, F.lit(0)) == 0)
+        parts.append(by_given)
+    if not parts:
+        raise ValueError("choose at least one of the branches 'full' and 'given'")
+    pairs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    pairs = pairs.drop("p__pre_full", "p__pre_given", "r__pre_full", "r__pre_given")
     gap = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts")) / F.lit(float(SECONDS_PER_DAY))
     pairs = pairs.withColumn("day_gap", gap)
     if band_days > 0:
@@ -224,9 +234,13 @@ def fuzzy_rule_pairs(
     registry: DataFrame,
     rules: Sequence[Rule],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    branches: Sequence[str] = ("full", "given"),
 ) -> DataFrame:
     """Passing pairs of every given fuzzy rule, each rule on its own.
 
+    With both branches every passing pair is found; with one branch only, pairs
+    found are exact but some passing pairs may be missed.
+
     One row per (line, registry_id, rule) with the rule's priority, the lowest
     score over that id's qualifying rows, and the day gap of a row reaching
     that score (smallest gap on ties).
@@ -236,7 +250,7 @@ def fuzzy_rule_pairs(
         names = _name_roles(group[0])
         band = max(int(r.band_days or 0) for r in group)
         top = max(float(r.max_score) for r in group)
-        cand = candidate_pairs(lines, registry, group[0].block_columns, names, band, top, pairs_per_task)
+        cand = candidate_pairs(lines, registry, group[0].block_columns, names, band, top, pairs_per_task, branches)
         scored = scored_pairs(cand)
         scored = scored.where(passes(F.col("score"), top))
         aggs = []
@@ -281,3 +295,37 @@ def fuzzy_cascade(
     kept, so both twins can match.
     """
     return keep_first_rule(fuzzy_rule_pairs(lines, registry, rules, pairs_per_task))
+
+
+def rescore_pairs(keys: DataFrame, lines: DataFrame, registry: DataFrame, rule: Rule) -> DataFrame:
+    """Exact rule output for given (line, registry_id) keys, over all rows of each id.
+
+    Joins the keys back to their line and to every registry row holding the id,
+    applies the rule's block, band and threshold, and keeps the lowest score
+    (smallest gap on ties). Used to make an approximate candidate search return
+    exactly the rows the full rule would give for the keys it found.
+    """
+    g, s, f = _name_roles(rule)
+    block = rule.block_columns
+    p = lines.select(*LINE_KEY, *[F.col(c).alias(f"p_{c}") for c in block], F.col("birth_ts").alias("p_birth_ts"),
+                     F.col(g).alias("pg"), F.col(s).alias("ps"), F.col(f).alias("pf"))
+    r = registry.select("registry_id", *[F.col(c).alias(f"r_{c}") for c in block], F.col("birth_ts").alias("r_birth_ts"),
+                        F.col(g).alias("rg"), F.col(s).alias("rs"), F.col(f).alias("rf"))
+    pairs = keys.select(*LINE_KEY, "registry_id").distinct().join(p, LINE_KEY).join(r, "registry_id")
+    for c in block:
+        pairs = pairs.where(F.col(f"p_{c}") == F.col(f"r_{c}"))
+    gap = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts")) / F.lit(float(SECONDS_PER_DAY))
+    pairs = pairs.withColumn("day_gap", gap)
+    if int(rule.band_days or 0) > 0:
+        pairs = pairs.where(F.col("day_gap") < F.lit(float(rule.band_days)))
+    else:
+        pairs = pairs.where(F.col("p_birth_ts") == F.col("r_birth_ts"))
+    d = name_distances("pg", "ps", "pf", "rg", "rs", "rf")
+    scored = pairs.select(*LINE_KEY, "registry_id", "day_gap", d.alias("_d")).select(
+        *LINE_KEY, "registry_id", "day_gap",
+        name_score(F.col("_d.given_dist"), F.col("_d.surname_dist"), F.col("_d.full_dist")).alias("score"),
+    )
+    best = scored.where(passes(F.col("score"), float(rule.max_score))).groupBy(*LINE_KEY, "registry_id").agg(
+        F.min(F.struct("score", "day_gap")).alias("_b")
+    )
+    return best.select(*LINE_KEY, "registry_id", F.lit(rule.code).alias("rule"), "_b.score", "_b.day_gap")

@@ -226,3 +226,48 @@ def fuzzy_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.join(probe, block).select(
         *block, "registry_rows", "probe_lines", (F.col("registry_rows") * F.col("probe_lines")).alias("candidate_pairs")
     )
+
+
+def approx_block_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, largest and p50/p90/p99 sizes of the (sex, birth instant) blocks.
+
+    Block sizes come from one aggregate; the quantiles from Spark's
+    approximate percentile sketch (relative rank error 1/10000).
+    """
+    reg = LinkageInputs(spark, data_dir).registry()
+    sizes = (
+        reg.where(F.col("sex").isNotNull() & F.col("birth_ts").isNotNull())
+        .groupBy("sex", "birth_ts")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    q = F.percentile_approx("n", [0.5, 0.9, 0.99], 10000)
+    out = sizes.agg(F.count(F.lit(1)).alias("blocks"), q.alias("q"), F.max("n").alias("max_rows"))
+    return out.select(
+        "blocks",
+        F.col("q")[0].cast("long").alias("p50"),
+        F.col("q")[1].cast("long").alias("p90"),
+        F.col("q")[2].cast("long").alias("p99"),
+        F.col("max_rows").cast("long"),
+    )
+
+
+def approx_distinct_people_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and estimated distinct ids per birth year (HyperLogLog++, 1% relative error)."""
+    reg = LinkageInputs(spark, data_dir).registry()
+    return reg.groupBy(F.year("birth_ts").alias("birth_year")).agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("national_id", 0.01).alias("people")
+    )
+
+
+def fuzzy_match_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A faster F02: only candidates sharing a rare bigram of the full names.
+
+    The (line, id) pairs found are re-scored exactly over all registry rows of
+    the id, so every returned row is a row of F02; pairs that pass only
+    through the given-name and surname mean may be missed.
+    """
+    src = LinkageInputs(spark, data_dir)
+    rest, registry, rules = _fuzzy_input(src)
+    rule = [r for r in fuzzy_rules(rules) if r.code == "F02"]
+    found = fz.fuzzy_rule_pairs(rest, registry, rule, branches=("full",))
+    return fz.rescore_pairs(found, rest, registry, rule[0])
