@@ -6,6 +6,8 @@ tables of that folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from civlink.operators.rules import select_rules
 from civlink.operators.setops import prune_by_key as key_pruned
 from civlink.operators.setops import prune_registry
 from civlink.plans.inputs import LinkageInputs
-from civlink.plans.linkage import AS_WRITTEN_EXACT, LinkResult, link
+from civlink.plans.linkage import AS_WRITTEN_EXACT, LinkResult, link, write_linkage
+from civlink.session import output_dir
+from civlink.sources.csv_files import read_csv
 from civlink.sources.tables import PROBE_FIELDS
 
 MATCH_COLUMNS = [*LINE_KEY, "registry_id", "rule", "score"]
@@ -184,3 +188,18 @@ def prune_by_key(spark: SparkSession, data_dir: str, key: str = "national_id") -
     src = LinkageInputs(spark, data_dir)
     result = link(src.registry_raw(), src.probe_raw(), src.rules())
     return key_pruned(src.registry_raw(), result.unmatched, key)
+
+
+def export_linkage_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write matches, unmatched lines and report as CSV; return the matches read back.
+
+    The folder is `out_dir`, else a new folder under the cluster's checkpoint
+    folder.
+    """
+    src = LinkageInputs(spark, data_dir)
+    result = link(src.registry_raw(), src.probe_raw(), src.rules())
+    target = out_dir or output_dir(spark, "linkage-csv")
+    matches = result.matches.select(*MATCH_COLUMNS)
+    result = replace(result, matches=matches)
+    paths = write_linkage(result, target)
+    return read_csv(spark, paths["matches"], matches.schema)

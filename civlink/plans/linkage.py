@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civlink.operators import exact as ex
@@ -80,6 +80,8 @@ def link(
     registry = prepare_registry(registry_raw, fill_names=fill_names)
     lines = prepare_probe(probe_raw, fill_names=fill_names)
     matches, exact = link_prepared(lines, registry, rules, pairs_per_task)
+    # Matches feed the unmatched lines, the report and any writer: compute once.
+    matches = materialize(matches)
     missing = unmatched(lines, matches)
     report = linkage_report(matches, missing, [r.code for r in exact_rules(rules)])
     return LinkResult(matches=matches, unmatched=missing, report=report, exact=exact, lines=lines, registry=registry)
@@ -88,3 +90,47 @@ def link(
 def pruned_registry(registry_raw: DataFrame, matches: DataFrame) -> DataFrame:
     """The registry copy without people whom exactly one line identified."""
     return prune_registry(registry_raw, matches)
+
+
+def write_linkage(result: LinkResult, out_dir: str, registry_raw: DataFrame | None = None) -> dict[str, str]:
+    """Write matches, unmatched lines and the report (and a pruned registry when given).
+
+    Each output is a headered CSV folder under `out_dir`, replacing earlier
+    output; the report, a few rows, is written as one file. Returns the paths.
+    """
+    from civlink.sources.csv_files import write_csv
+
+    base = out_dir.rstrip("/")
+    paths = {"matches": f"{base}/matches", "unmatched": f"{base}/unmatched", "report": f"{base}/report"}
+    write_csv(result.matches, paths["matches"])
+    write_csv(result.unmatched, paths["unmatched"])
+    write_csv(result.report, paths["report"], single_file=True)
+    if registry_raw is not None:
+        paths["registry"] = f"{base}/registry"
+        write_csv(pruned_registry(registry_raw, result.matches), paths["registry"])
+    return paths
+
+
+def run_linkage(
+    spark: SparkSession,
+    registry_path: str,
+    probe_path: str,
+    out_dir: str,
+    rules: Sequence[Rule] | None = None,
+    prune: bool = False,
+) -> LinkResult:
+    """Link a probe CSV against a registry CSV and write all outputs under out_dir.
+
+    Both inputs are headered CSV read with every column as a string. The
+    probe needs batch_id and line_no columns; they are cast to integers.
+    Without `rules` the standard rule book is used.
+    """
+    from civlink.operators.rules import STANDARD_RULES
+    from civlink.sources.tables import read_records
+
+    registry_raw = read_records(spark, registry_path)
+    probe_raw = read_records(spark, probe_path)
+    probe_raw = probe_raw.withColumns({k: F.col(k).cast("long") for k in ex.LINE_KEY})
+    result = link(registry_raw, probe_raw, rules or STANDARD_RULES)
+    write_linkage(result, out_dir, registry_raw if prune else None)
+    return result
