@@ -75,13 +75,21 @@ def registry_keys(registry: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return out
 
 
-def rule_pairs(lines: DataFrame, registry: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def rule_pairs(
+    lines: DataFrame, registry: DataFrame, rules: Sequence[Rule], allowed: str | None = None
+) -> DataFrame:
     """All pairs of every given exact rule, without priority between rules.
 
     Returns (batch_id, line_no, registry_id, rule, priority), one row per
     (line, rule, registry_id). Lines and registry rows are prepared tables.
+    With `allowed`, the name of an array<string> column of the lines, a line
+    only uses the rules whose codes it lists.
     """
-    probe = explode_keys(lines, LINE_KEY, rules, with_priority=True).alias("p")
+    ids = LINE_KEY if allowed is None else [*LINE_KEY, allowed]
+    probe = explode_keys(lines, ids, rules, with_priority=True)
+    if allowed is not None:
+        probe = probe.where(F.array_contains(allowed, F.col("rule"))).drop(allowed)
+    probe = probe.alias("p")
     reg = registry_keys(registry, rules).alias("r")
     joined = probe.join(
         reg,
@@ -104,14 +112,16 @@ def keep_first_rule(pairs: DataFrame, keys: Sequence[str] = LINE_KEY, priority:
     return pairs.join(best, list(keys)).where(F.col(priority) == F.col("_best")).drop("_best")
 
 
-def exact_cascade(lines: DataFrame, registry: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def exact_cascade(
+    lines: DataFrame, registry: DataFrame, rules: Sequence[Rule], allowed: str | None = None
+) -> DataFrame:
     """Each line takes all pairs of the first exact rule, by priority, that matches it.
 
     Matching by a rule depends only on the line and the registry (registry rows
     are never used up), so "match, remove, repeat" equals "match every rule and
     keep each line's lowest priority".
     """
-    return keep_first_rule(rule_pairs(lines, registry, rules))
+    return keep_first_rule(rule_pairs(lines, registry, rules, allowed))
 
 
 def keep_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,30 +23,36 @@ def count_by_rule(matches: DataFrame) -> DataFrame:
     )
 
 
-def linkage_report(matches: DataFrame, unmatched_lines: DataFrame, exact_codes: Sequence[str]) -> DataFrame:
+def linkage_report(
+    matches: DataFrame, unmatched_lines: DataFrame, exact_codes: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Pairs per rule, then exact, fuzzy and all pairs, then lines not found.
 
     The totals count pairs, so found plus not found can exceed the number of
-    lines. Totals are always present, 0 when empty.
+    lines. Totals are always present, 0 when empty. With `by` (such as
+    batch_id), one report per value of those columns that has lines.
     """
-    per_rule = matches.groupBy("rule").agg(F.count(F.lit(1)).alias("count"))
+    by = list(by)
+    per_rule = matches.groupBy(*by, "rule").agg(F.count(F.lit(1)).alias("count"))
     exact = F.col("rule").isin(list(exact_codes))
-    totals = matches.agg(
-        F.count_if(exact).alias("e"),
-        F.count_if(~exact).alias("f"),
-        F.count(F.lit(1)).alias("t"),
-    ).select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(EXACT_TOTAL).alias("label"), F.col("e").alias("count")),
-                F.struct(F.lit(FUZZY_TOTAL).alias("label"), F.col("f").alias("count")),
-                F.struct(F.lit(FOUND_TOTAL).alias("label"), F.col("t").alias("count")),
-            )
-        )
+    pair_totals = matches.groupBy(*by).agg(
+        F.count_if(exact).alias("e"), F.count_if(~exact).alias("f"), F.count(F.lit(1)).alias("t")
     )
-    missing = unmatched_lines.agg(F.count(F.lit(1)).alias("count")).select(F.lit(NOT_FOUND).alias("label"), "count")
-    return (
-        per_rule.select(F.col("rule").alias("label"), F.col("count").cast("long"))
-        .unionByName(totals.select("label", F.col("count").cast("long")))
-        .unionByName(missing.select("label", F.col("count").cast("long")))
+    missing = unmatched_lines.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    if by:
+        keys = matches.select(*by).unionByName(unmatched_lines.select(*by)).distinct()
+        totals = keys.join(pair_totals, by, "left").join(missing, by, "left")
+    else:
+        # Two one-row global aggregates side by side.
+        one = F.lit(1).alias("_one")
+        totals = pair_totals.select("*", one).join(missing.select("*", one), "_one")
+    zero = F.lit(0).cast("long")
+    rows = F.array(
+        *[
+            F.struct(F.lit(label).alias("label"), F.coalesce(F.col(c), zero).cast("long").alias("count"))
+            for label, c in ((EXACT_TOTAL, "e"), (FUZZY_TOTAL, "f"), (FOUND_TOTAL, "t"), (NOT_FOUND, "n"))
+        ]
+    )
+    return per_rule.select(*by, F.col("rule").alias("label"), F.col("count").cast("long")).unionByName(
+        totals.select(*by, F.inline(rows))
     )
