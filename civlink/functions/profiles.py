@@ -27,8 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civlink.functions.similarity import bigram_codes
-
 # At most this many of the most frequent bigrams get an explicit frequency rank;
 # all rarer ones are ordered before them by their code. This bounds what the
 # driver collects and ships to tasks.
@@ -49,18 +47,27 @@ DISTANCES_TYPE = T.StructType(
 )
 
 
+# Every overlapping two-character piece, by a zero-width lookahead match at each
+# position. Used only to count bigram frequencies: a piece it splits differently
+# (characters outside the Basic Multilingual Plane) merely stays unranked.
+_PIECES = r"(?s)(?=(..))"
+
+
 def bigram_order(names: DataFrame, columns: list[str], limit: int = MAX_RANKED_BIGRAMS) -> dict[int, int]:
     """Rank of the most frequent bigram codes over the given name columns.
 
-    Counting is a map-side-combined aggregate; only the `limit` most frequent
-    codes reach the driver. Rank grows with frequency (rarest first).
+    Frequencies count names holding the bigram, from one native
+    map-side-combined aggregate; only the `limit` most frequent bigrams reach
+    the driver. Rank grows with frequency (rarest first). The order only
+    steers efficiency: any order gives the same pairs.
     """
-    empty = F.array().cast("array<long>")
-    every = F.array_distinct(F.concat(*[F.coalesce(bigram_codes(c), empty) for c in columns]))
-    codes = names.select(F.explode(every).alias("code"))
-    top = codes.groupBy("code").count().orderBy(F.desc("count"), F.asc("code")).limit(limit).collect()
-    ordered = sorted(((r["count"], r["code"]) for r in top))
-    return {code: _KNOWN_BASE + i for i, (_, code) in enumerate(ordered)}
+    empty = F.array().cast("array<string>")
+    pieces = [F.coalesce(F.regexp_extract_all(F.col(c), F.lit(_PIECES), 1), empty) for c in columns]
+    every = F.array_distinct(F.concat(*pieces))
+    counts = names.select(F.explode(every).alias("bigram")).groupBy("bigram").count()
+    top = counts.orderBy(F.desc("count"), F.asc("bigram")).limit(limit).collect()
+    ranked = sorted((r["count"], ord(r["bigram"][0]) * _CODE_SHIFT + ord(r["bigram"][1])) for r in top if len(r["bigram"]) == 2)
+    return {code: _KNOWN_BASE + i for i, (_, code) in enumerate(ranked)}
 
 
 def _rank(code: int, order: Mapping[int, int]) -> int:
