@@ -26,13 +26,17 @@ LINE_KEY = ["batch_id", "line_no"]
 
 
 def _key_entries(rules: Sequence[Rule], with_priority: bool) -> Column:
+    """One struct per rule with its key array; NULL where a key column is NULL."""
     entries = []
     for r in rules:
         fields = [F.lit(r.code).alias("rule")]
         if with_priority:
             fields.append(F.lit(r.priority).alias("priority"))
         fields.append(F.array(*[F.col(c).cast("string") for c in r.key_columns]).alias("key"))
-        entries.append(F.struct(*fields))
+        complete = F.lit(True)
+        for c in r.key_columns:
+            complete = complete & F.col(c).isNotNull()
+        entries.append(F.when(complete, F.struct(*fields)))
     return F.array(*entries)
 
 
@@ -40,10 +44,8 @@ def explode_keys(df: DataFrame, id_cols: Sequence[str], rules: Sequence[Rule], w
     """One row per (id, rule) with the rule's key array, NULL-holding keys dropped."""
     if not rules:
         raise ValueError("explode_keys needs at least one rule")
-    out = df.select(*id_cols, F.explode(_key_entries(rules, with_priority)).alias("_k")).select(
-        *id_cols, "_k.*"
-    )
-    return out.where(~F.exists("key", lambda x: x.isNull())).withColumn("key_hash", F.xxhash64("rule", "key"))
+    out = df.select(*id_cols, F.explode(_key_entries(rules, with_priority)).alias("_k")).where(F.col("_k").isNotNull())
+    return out.select(*id_cols, "_k.*").withColumn("key_hash", F.xxhash64("rule", "key"))
 
 
 def registry_keys(registry: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -76,21 +78,26 @@ def registry_keys(registry: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def rule_pairs(
-    lines: DataFrame, registry: DataFrame, rules: Sequence[Rule], allowed: str | None = None
+    lines: DataFrame,
+    registry: DataFrame,
+    rules: Sequence[Rule],
+    allowed: str | None = None,
+    registry_side: DataFrame | None = None,
 ) -> DataFrame:
     """All pairs of every given exact rule, without priority between rules.
 
     Returns (batch_id, line_no, registry_id, rule, priority), one row per
     (line, rule, registry_id). Lines and registry rows are prepared tables.
     With `allowed`, the name of an array<string> column of the lines, a line
-    only uses the rules whose codes it lists.
+    only uses the rules whose codes it lists. `registry_side`, when given, is
+    registry_keys(registry, rules) computed earlier (and reused).
     """
     ids = LINE_KEY if allowed is None else [*LINE_KEY, allowed]
     probe = explode_keys(lines, ids, rules, with_priority=True)
     if allowed is not None:
         probe = probe.where(F.array_contains(allowed, F.col("rule"))).drop(allowed)
     probe = probe.alias("p")
-    reg = registry_keys(registry, rules).alias("r")
+    reg = (registry_keys(registry, rules) if registry_side is None else registry_side).alias("r")
     joined = probe.join(
         reg,
         (F.col("p.rule") == F.col("r.rule"))
@@ -113,7 +120,11 @@ def keep_first_rule(pairs: DataFrame, keys: Sequence[str] = LINE_KEY, priority:
 
 
 def exact_cascade(
-    lines: DataFrame, registry: DataFrame, rules: Sequence[Rule], allowed: str | None = None
+    lines: DataFrame,
+    registry: DataFrame,
+    rules: Sequence[Rule],
+    allowed: str | None = None,
+    registry_side: DataFrame | None = None,
 ) -> DataFrame:
     """Each line takes all pairs of the first exact rule, by priority, that matches it.
 
@@ -121,7 +132,7 @@ def exact_cascade(
     are never used up), so "match, remove, repeat" equals "match every rule and
     keep each line's lowest priority".
     """
-    return keep_first_rule(rule_pairs(lines, registry, rules, allowed))
+    return keep_first_rule(rule_pairs(lines, registry, rules, allowed, registry_side))
 
 
 def keep_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

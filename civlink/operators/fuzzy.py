@@ -157,6 +157,29 @@ def _shared_prefix_pairs(
     return pairs.where(F.col("_tok") == first_shared).drop("_tok", "_rs", "_ps")
 
 
+def prepare_registry_side(
+    registry: DataFrame, block: Sequence[str], names: Sequence[str], band_days: int, max_score: float
+) -> tuple[dict[int, int], DataFrame]:
+    """The registry half of the similarity join: bigram order and bucketed, prefixed rows.
+
+    Depends on the registry only, so it can be built once and reused for many
+    sets of lines (micro-batches, submission batches).
+    """
+    if not 0.0 < max_score <= 0.5:
+        raise ValueError("prefix-filtered fuzzy matching needs 0 < max_score <= 0.5")
+    order = bigram_order(registry, list(dict.fromkeys(names)))
+    r = _with_bucket(_profiled(registry, ["registry_id"], block, names, order, max_score, dedupe=True), band_days, False)
+    return order, materialize(r)
+
+
+def side_key(rules: Sequence[Rule]) -> tuple:
+    """What a registry side depends on, for a group of fuzzy rules sharing one join."""
+    names = _name_roles(rules[0])
+    band = max(int(r.band_days or 0) for r in rules)
+    top = max(float(r.max_score) for r in rules)
+    return (rules[0].block_columns, names, band, top)
+
+
 def candidate_pairs(
     lines: DataFrame,
     registry: DataFrame,
@@ -166,6 +189,7 @@ def candidate_pairs(
     max_score: float,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     branches: Sequence[str] = ("full", "given"),
+    registry_side: tuple[dict[int, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Probe x registry pairs that can score below max_score, each once.
 
@@ -174,12 +198,11 @@ def candidate_pairs(
     pair whose score passes is missed (see the module notes). Returns the line
     key, registry_id, gap in days and both sides' profiles (prefixed p_, r_).
     """
-    if not 0.0 < max_score <= 0.5:
-        raise ValueError("prefix-filtered fuzzy matching needs 0 < max_score <= 0.5")
-    order = bigram_order(registry, list(dict.fromkeys(names)))
+    if registry_side is None:
+        registry_side = prepare_registry_side(registry, block, names, band_days, max_score)
+    order, r = registry_side
     p = _with_bucket(_profiled(lines, LINE_KEY, block, names, order, max_score, dedupe=False), band_days, True)
-    r = _with_bucket(_profiled(registry, ["registry_id"], block, names, order, max_score, dedupe=True), band_days, False)
-    p, r = materialize(p), materialize(r)
+    p = materialize(p)
     cell = [*block, "_bucket"]
     parts = []
     if "full" in branches:
@@ -221,7 +244,7 @@ def scored_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _groups(rules: Sequence[Rule]) -> list[list[Rule]]:
+def groups(rules: Sequence[Rule]) -> list[list[Rule]]:
     """Fuzzy rules sharing block and name columns share one candidate join."""
     groups: dict[tuple, list[Rule]] = {}
     for r in rules:
@@ -235,22 +258,27 @@ def fuzzy_rule_pairs(
     rules: Sequence[Rule],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     branches: Sequence[str] = ("full", "given"),
+    registry_sides: dict | None = None,
 ) -> DataFrame:
     """Passing pairs of every given fuzzy rule, each rule on its own.
 
     With both branches every passing pair is found; with one branch only, pairs
-    found are exact but some passing pairs may be missed.
+    found are exact but some passing pairs may be missed. `registry_sides`
+    maps side_key(group) to a prepare_registry_side result to reuse.
 
     One row per (line, registry_id, rule) with the rule's priority, the lowest
     score over that id's qualifying rows, and the day gap of a row reaching
     that score (smallest gap on ties).
     """
     outs = []
-    for group in _groups(rules):
+    for group in groups(rules):
         names = _name_roles(group[0])
         band = max(int(r.band_days or 0) for r in group)
         top = max(float(r.max_score) for r in group)
-        cand = candidate_pairs(lines, registry, group[0].block_columns, names, band, top, pairs_per_task, branches)
+        side = (registry_sides or {}).get(side_key(group))
+        cand = candidate_pairs(
+            lines, registry, group[0].block_columns, names, band, top, pairs_per_task, branches, side
+        )
         scored = scored_pairs(cand)
         scored = scored.where(passes(F.col("score"), top))
         aggs = []
@@ -288,13 +316,14 @@ def fuzzy_cascade(
     registry: DataFrame,
     rules: Sequence[Rule],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+    registry_sides: dict | None = None,
 ) -> DataFrame:
     """Each line takes the pairs of its first fuzzy rule, by priority, that passes.
 
     No choice among several registry ids: all passing pairs of that rule are
     kept, so both twins can match.
     """
-    return keep_first_rule(fuzzy_rule_pairs(lines, registry, rules, pairs_per_task))
+    return keep_first_rule(fuzzy_rule_pairs(lines, registry, rules, pairs_per_task, registry_sides=registry_sides))
 
 
 def rescore_pairs(keys: DataFrame, lines: DataFrame, registry: DataFrame, rule: Rule) -> DataFrame:

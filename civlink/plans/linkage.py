@@ -35,20 +35,51 @@ class LinkResult:
     registry: DataFrame
 
 
+@dataclass
+class RegistryIndex:
+    """The registry half of every rule's join, built once and reused across many line sets.
+
+    registry: prepared registry rows; exact_keys: the usable (rule, key,
+    registry_id) rows of the exact rules; fuzzy_sides: per group of fuzzy rules,
+    the bigram order and the bucketed, prefixed registry rows.
+    """
+
+    registry: DataFrame
+    exact_keys: DataFrame | None
+    fuzzy_sides: dict
+    fill_names: bool = True
+
+
+def index_registry(registry_raw: DataFrame, rules: Sequence[Rule], fill_names: bool = True) -> RegistryIndex:
+    """Prepare and materialize the registry side of all rules once."""
+    registry = materialize(prepare_registry(registry_raw, fill_names=fill_names))
+    ex_rules = exact_rules(rules)
+    keys = materialize(ex.registry_keys(registry, ex_rules)) if ex_rules else None
+    sides = {}
+    for group in fz.groups(fuzzy_rules(rules)):
+        block, names, band, top = fz.side_key(group)
+        sides[fz.side_key(group)] = fz.prepare_registry_side(registry, block, names, band, top)
+    return RegistryIndex(registry=registry, exact_keys=keys, fuzzy_sides=sides, fill_names=fill_names)
+
+
 def link_prepared(
     lines: DataFrame,
     registry: DataFrame,
     rules: Sequence[Rule],
     pairs_per_task: int = fz.DEFAULT_PAIRS_PER_TASK,
+    index: RegistryIndex | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Exact then fuzzy cascade on prepared tables; returns (matches, exact pairs).
 
     The exact stage's pairs are materialized: they feed both the output and the
-    choice of lines for the fuzzy stage.
+    choice of lines for the fuzzy stage. With `index`, its registry side is
+    reused instead of being rebuilt.
     """
     ex_rules, fz_rules = exact_rules(rules), fuzzy_rules(rules)
+    keys = index.exact_keys if index is not None else None
+    sides = index.fuzzy_sides if index is not None else None
     if ex_rules:
-        exact = materialize(ex.exact_cascade(lines, registry, ex_rules))
+        exact = materialize(ex.exact_cascade(lines, registry, ex_rules, registry_side=keys))
     else:
         exact = lines.sparkSession.createDataFrame(
             [], "batch_id bigint, line_no bigint, registry_id string, rule string, priority int"
@@ -57,7 +88,7 @@ def link_prepared(
     if not fz_rules:
         return exact_out, exact
     rest = unmatched(lines, exact)
-    fuzzy = fz.fuzzy_cascade(rest, registry, fz_rules, pairs_per_task)
+    fuzzy = fz.fuzzy_cascade(rest, registry, fz_rules, pairs_per_task, registry_sides=sides)
     matches = exact_out.unionByName(fuzzy.select(*MATCH_COLUMNS))
     return matches, exact
 
@@ -68,6 +99,7 @@ def link(
     rules: Sequence[Rule],
     fill_names: bool = True,
     pairs_per_task: int = fz.DEFAULT_PAIRS_PER_TASK,
+    index: RegistryIndex | None = None,
 ) -> LinkResult:
     """Identify every distinct probe line against the registry.
 
@@ -75,11 +107,15 @@ def link(
     exact pairs take the pairs of their first passing fuzzy rule. Registry rows
     are never used up, so a person can match several lines and a line several
     people. Returns matches (batch_id, line_no, registry_id, rule, score; score
-    NULL for exact rules), unmatched lines, and the count report.
+    NULL for exact rules), unmatched lines, and the count report. An `index`
+    built from the same registry, rules and fill_names saves rebuilding the
+    registry side (registry_raw is then not read).
     """
-    registry = prepare_registry(registry_raw, fill_names=fill_names)
+    if index is not None and index.fill_names != fill_names:
+        raise ValueError("the registry index was built with another fill_names")
+    registry = index.registry if index is not None else prepare_registry(registry_raw, fill_names=fill_names)
     lines = prepare_probe(probe_raw, fill_names=fill_names)
-    matches, exact = link_prepared(lines, registry, rules, pairs_per_task)
+    matches, exact = link_prepared(lines, registry, rules, pairs_per_task, index)
     # Matches feed the unmatched lines, the report and any writer: compute once.
     matches = materialize(matches)
     missing = unmatched(lines, matches)

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from civlink.operators.exact import LINE_KEY
 from civlink.operators.rules import Rule
-from civlink.plans.linkage import link
+from civlink.plans.linkage import index_registry, link
 from civlink.session import materialize
 
 LINES_SCHEMA = "batch_id bigint, line_no bigint, received_at timestamp, rule string, epoch bigint"
@@ -53,14 +53,15 @@ def link_stream(
     runs until stopped, one micro-batch per trigger.
     """
     out = out_dir.rstrip("/")
-    registry = materialize(registry_raw)
+    # The registry side of every rule is built once and shared by all micro-batches.
+    index = index_registry(registry_raw, rules)
 
     def link_epoch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         earlier = _read(spark, f"{out}/lines", LINES_SCHEMA).where(F.col("epoch") < epoch_id).select(*LINE_KEY)
         fresh = batch.dropDuplicates(list(LINE_KEY)).join(earlier, list(LINE_KEY), "left_anti")
         fresh = materialize(fresh)
-        result = link(registry, fresh, rules)
+        result = link(registry_raw, fresh, rules, index=index)
         per_line = result.matches.groupBy(*LINE_KEY).agg(F.first("rule").alias("rule"))
         lines = fresh.select(*LINE_KEY, "received_at").join(per_line, list(LINE_KEY), "left")
         lines.write.mode("overwrite").parquet(f"{out}/lines/epoch={epoch_id}")
