@@ -101,3 +101,18 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str = "probe_id") ->
         id_col, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rank") + 1
     )
     return out.drop("_part", "_pos", "_rank", "_off")
+
+
+def align_columns(probe: DataFrame, registry: DataFrame, fields: list[str], id_cols: tuple[str, ...] = LINE_KEY) -> DataFrame:
+    """The probe's id columns and the requested fields present in both tables, in requested order.
+
+    Column names are matched exactly (case-sensitive).
+    """
+    shared = [f for f in dict.fromkeys(fields) if f in probe.columns and f in registry.columns]
+    return probe.select(*id_cols, *shared)
+
+
+def parse_dates(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace whichever of the listed date-text columns exist by parsed UTC timestamps."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: parse_ymd(c) for c in present}) if present else df

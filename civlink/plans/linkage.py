@@ -170,3 +170,33 @@ def run_linkage(
     result = link(registry_raw, probe_raw, rules or STANDARD_RULES)
     write_linkage(result, out_dir, registry_raw if prune else None)
     return result
+
+
+def link_partial(
+    registry_raw: DataFrame, probe_raw: DataFrame, rules: Sequence[Rule], fields: Sequence[str] | None = None
+) -> LinkResult:
+    """Link a probe table that carries only some linkage fields.
+
+    Keeps the requested fields (all, when None) that both tables have, and
+    runs only the rules whose columns are then available: full_name also
+    counts as available when both name parts are, and initials when full_name
+    is. Absent probe columns are NULL.
+    """
+    from civlink.operators.prepare import align_columns
+    from civlink.operators.rules import applicable_rules
+    from civlink.sources.tables import PROBE_FIELDS
+
+    wanted = list(fields) if fields is not None else list(PROBE_FIELDS)
+    aligned = align_columns(probe_raw, registry_raw, [f for f in wanted if f in PROBE_FIELDS])
+    have = set(aligned.columns)
+    if {"given_names", "surnames"} <= have:
+        have.add("full_name")
+    if "full_name" in have:
+        have.add("initials")
+    chosen = applicable_rules(rules, have)
+    extra = [c for c in ("received_at",) if c in probe_raw.columns]
+    probe = probe_raw.select(
+        *ex.LINE_KEY, *extra,
+        *[F.col(c) if c in aligned.columns else F.lit(None).cast("string").alias(c) for c in PROBE_FIELDS],
+    )
+    return link(registry_raw, probe, chosen)
