@@ -106,6 +106,31 @@ def prefix_udf(order: Mapping[int, int], threshold: float):
     return name_prefix
 
 
+PREFIXES_TYPE = T.StructType(
+    [
+        T.StructField("full", T.ArrayType(T.LongType())),
+        T.StructField("given", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def prefixes_udf(order: Mapping[int, int], t_full: float, t_given: float):
+    """A pandas UDF giving (full-name prefix, given-name prefix) in one pass over the rows."""
+    frozen = dict(order)
+    tf, tg = float(t_full), float(t_given)
+
+    @F.pandas_udf(PREFIXES_TYPE)
+    def name_prefixes(full: pd.Series, given: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(
+            {
+                "full": [_prefix(n, frozen, tf) for n in full],
+                "given": [_prefix(n, frozen, tg) for n in given],
+            }
+        )
+
+    return name_prefixes
+
+
 def _counts(name: str | None, cache: dict) -> tuple[Counter, int] | None:
     if name is None or len(name) < 2:
         return None

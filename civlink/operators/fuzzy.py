@@ -31,7 +31,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civlink.functions.profiles import bigram_order, name_distances, prefix_udf
+from civlink.functions.profiles import bigram_order, name_distances, prefixes_udf
 from civlink.functions.similarity import name_score, passes
 from civlink.operators.exact import LINE_KEY, keep_first_rule
 from civlink.operators.rules import Rule
@@ -92,10 +92,11 @@ def _profiled(
         cond = cond & F.col(c).isNotNull()
     usable = (F.length("_full") >= 2) | ((F.length("_given") >= 2) & (F.length("_sur") >= 2))
     out = out.where(cond & usable)
+    out = out.select("*", prefixes_udf(order, t_full, t_part)(F.col("_full"), F.col("_given")).alias("_pre"))
     return out.select(
-        "*",
-        prefix_udf(order, t_full)(F.col("_full")).alias("_pre_full"),
-        prefix_udf(order, t_part)(F.col("_given")).alias("_pre_given"),
+        *[c for c in out.columns if c != "_pre"],
+        F.col("_pre.full").alias("_pre_full"),
+        F.col("_pre.given").alias("_pre_given"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civlink.functions.dates import parse_ymd
 from civlink.functions.names import filled_full_name, initials
+from civlink.session import materialize
 
 LINE_KEY = ("batch_id", "line_no")
 
@@ -92,6 +93,8 @@ def number_rows(df: DataFrame, order_by: list[str], id_col: str = "probe_id") ->
     # monotonically_increasing_id puts the partition in the upper 31 bits and the
     # row's position within the partition in the lower 33 bits.
     ordered = ordered.withColumn("_rank", F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33))
+    # Read twice (partition sizes, then the rows): materialized so both agree.
+    ordered = materialize(ordered)
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
