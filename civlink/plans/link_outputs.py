@@ -17,7 +17,7 @@ from civlink.operators.rules import select_rules
 from civlink.operators.setops import prune_by_key as key_pruned
 from civlink.operators.setops import prune_registry
 from civlink.plans.inputs import LinkageInputs
-from civlink.plans.linkage import AS_WRITTEN_EXACT, LinkResult, link, write_linkage
+from civlink.plans.linkage import AS_WRITTEN_EXACT, LinkResult, link, link_partial, write_linkage
 from civlink.session import output_dir
 from civlink.sources.csv_files import read_csv
 from civlink.sources.tables import PROBE_FIELDS
@@ -203,3 +203,14 @@ def export_linkage_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = replace(result, matches=matches)
     paths = write_linkage(result, target)
     return read_csv(spark, paths["matches"], matches.schema)
+
+
+def link_without_national_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linkage as if lines carried no national id: names, sex, dates and parents' ids only.
+
+    Shows how far identification goes for submitters that cannot send the id;
+    rules keyed on national_id do not run.
+    """
+    src = LinkageInputs(spark, data_dir)
+    fields = [f for f in PROBE_FIELDS if f != "national_id"]
+    return link_partial(src.registry_raw(), src.probe_raw(), src.rules(), fields).matches.select(*MATCH_COLUMNS)

@@ -45,3 +45,15 @@ def test_partial_table_uses_only_applicable_rules(spark, data_root):
     rules = [r for r in STANDARD_RULES if "national_id" not in r.key_columns]
     want = link(src.registry_raw(), masked, rules).matches
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_linkage_without_national_id(spark, data_root):
+    from civlink.plans.link_outputs import link_without_national_id
+
+    folder = f"{data_root}/sf0.001"
+    src = LinkageInputs(spark, folder)
+    got = link_without_national_id(spark, folder)
+    masked = src.probe_raw().withColumn("national_id", F.lit(None).cast("string"))
+    rules = [r for r in src.rules() if "national_id" not in r.key_columns]
+    want = link(src.registry_raw(), masked, rules).matches
+    assert sorted(got.collect()) == sorted(want.collect())
