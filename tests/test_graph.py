@@ -43,3 +43,10 @@ def test_random_graph(spark):
     nodes = [f"{i:04d}" for i in range(400)]
     edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(300)]
     assert _components(spark, edges) == union_find(edges)
+
+
+def test_long_path_with_shuffled_names(spark):
+    # Two arms of 200 nodes whose names fall towards the ends, so no label travels far at once.
+    names = [f"{i:03d}" for i in range(200)] + ["999"] + [f"{500 - i:03d}" for i in range(200)]
+    edges = list(zip(names, names[1:]))
+    assert set(_components(spark, edges).values()) == {"000"}
