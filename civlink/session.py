@@ -50,3 +50,18 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     if root is None:
         raise ValueError("no output folder: pass one or configure spark.checkpoint.dir")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute a costly intermediate result once and read it back.
+
+    Written as Parquet to the cluster's shared checkpoint folder, so it survives
+    the loss of executors and is read column by column. Without a checkpoint
+    folder the result is persisted instead.
+    """
+    spark = df.sparkSession
+    if checkpoint_dir(spark) is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
