@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Year-month-day with a 4-digit year and 1- or 2-digit month and day, optionally
-# followed by a time of day; anything else, surrounding spaces included, is
+# Year-month-day with a 4-digit year and 1- or 2-digit month and day. A time of day may
+# follow, with fractions and a zone; anything else, surrounding white space included, is
 # unreadable.
 YMD_PATTERN = (
     r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?)?$"
+    r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d+)?)?(?: ?(?:Z|UTC|[+-]\d{2}(?::?\d{2})?))?)?\z"
 )
 
 SECONDS_PER_DAY = 86400
@@ -21,29 +21,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_ymd(text: Column | str) -> Column:
-    """Parse year-month-day text to a UTC timestamp; NULL when unreadable.
+    """Parse year-month-day text to that day's midnight in UTC; NULL when unreadable.
 
-    Invalid calendar dates (month 13, 31 April) give NULL. The result does not
-    depend on the session time zone.
+    A time after the date is ignored. Invalid calendar dates (month 13, 31 April) give
+    NULL. The result does not depend on the session time zone.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, YMD_PATTERN, i)
-
-    def opt_int(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).cast("int"), F.lit(0))
-
-    ts = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        opt_int(4),
-        opt_int(5),
-        opt_int(6).cast("decimal(16,6)"),
-        F.lit("UTC"),
-    )
-    return F.when(t.rlike(YMD_PATTERN), ts)
+    year, month, day = (F.regexp_extract(t, YMD_PATTERN, i).cast("int") for i in (1, 2, 3))
+    zero = F.lit(0)
+    midnight = F.try_make_timestamp(year, month, day, zero, zero, zero.cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(t.rlike(YMD_PATTERN), midnight)
 
 
 def readable_ymd(text: Column | str) -> Column:

@@ -16,11 +16,11 @@ joining, skew splitting and choice of pairs are Spark joins and aggregates.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections import Counter
 from collections.abc import Mapping
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -94,18 +94,6 @@ def _prefix(name: str | None, order: Mapping[int, int], t: float) -> list[int] |
     return out
 
 
-def prefix_udf(order: Mapping[int, int], threshold: float):
-    """A pandas UDF mapping a name column to its similarity-join prefix for `threshold`."""
-    frozen = dict(order)
-    t = float(threshold)
-
-    @F.pandas_udf(T.ArrayType(T.LongType()))
-    def name_prefix(names: pd.Series) -> pd.Series:
-        return pd.Series([_prefix(n, frozen, t) for n in names], dtype=object)
-
-    return name_prefix
-
-
 PREFIXES_TYPE = T.StructType(
     [
         T.StructField("full", T.ArrayType(T.LongType())),
@@ -131,25 +119,41 @@ def prefixes_udf(order: Mapping[int, int], t_full: float, t_given: float):
     return name_prefixes
 
 
-def _counts(name: str | None, cache: dict) -> tuple[Counter, int] | None:
-    if name is None or len(name) < 2:
-        return None
-    hit = cache.get(name)
-    if hit is None:
-        c = Counter(name[i : i + 2] for i in range(len(name) - 1))
-        hit = cache[name] = (c, sum(n * n for n in c.values()))
-    return hit
+def _bigram_table(names: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bigram counts of several names as one sorted table.
 
-
-def _distance(a: tuple[Counter, int] | None, b: tuple[Counter, int] | None) -> float:
-    """1 - cosine of two bigram count vectors; 1.0 when a side has none."""
-    if a is None or b is None:
-        return 1.0
-    (ca, sa), (cb, sb) = a, b
-    if len(ca) > len(cb):
-        ca, cb = cb, ca
-    dot = sum(n * cb.get(k, 0) for k, n in ca.items())
-    return 1.0 - dot / math.sqrt(sa) / math.sqrt(sb)
+    Returns the keys (place of the name, code of the bigram), their counts, where each
+    name's keys start (one more at the end), and the squared length of each name's vector.
+    """
+    texts = [name if name is not None and len(name) > 1 else "" for name in names]
+    chars = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    inside = owner[1:] == owner[:-1]
+    _, codes = np.unique((chars[:-1] * _CODE_SHIFT + chars[1:])[inside], return_inverse=True)
+    keys, counts = np.unique(owner[:-1][inside] << 32 | codes, return_counts=True)
+    starts = np.searchsorted(keys, np.arange(len(texts) + 1) << 32)
+    return keys, counts, starts, np.bincount(keys >> 32, counts * counts, len(texts))
+
+
+def _distances(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """1 - cosine of the bigram count vectors of two columns; 1.0 when a side has none."""
+    places, names = pd.factorize(pd.concat([a, b], ignore_index=True), use_na_sentinel=False)
+    left, right = places[: len(a)], places[len(a) :]
+    asked, back = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+    left, right = asked >> 32, asked & 0xFFFFFFFF
+    keys, counts, starts, squares = _bigram_table([None if pd.isna(name) else name for name in names])
+    if not len(keys):
+        return np.ones(len(a))
+    # Look up each bigram of the left name in the right one.
+    sizes = (starts[1:] - starts[:-1])[left]
+    pair = np.repeat(np.arange(len(asked)), sizes)
+    entry = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[left][pair]
+    wanted = right[pair] << 32 | keys[entry] & 0xFFFFFFFF
+    found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    dots = np.bincount(pair, np.where(keys[found] == wanted, counts[entry] * counts[found], 0), len(asked))
+    both = (squares[left] > 0) & (squares[right] > 0)
+    lengths = np.where(both, squares[left], 1), np.where(both, squares[right], 1)
+    return np.where(both, 1.0 - dots / np.sqrt(lengths[0]) / np.sqrt(lengths[1]), 1.0)[back]
 
 
 @F.pandas_udf(DISTANCES_TYPE)
@@ -158,14 +162,8 @@ def name_distances(
 ) -> pd.DataFrame:
     """Bigram cosine distances of given names, surnames and full names of pairs.
 
-    Exactly the distance of civlink.functions.similarity, computed with one
-    bigram count per distinct name of the batch (pairs of one line arrive
-    together after the candidate join, so names repeat a lot).
+    Exactly the distance of civlink.functions.similarity, for each distinct pair of
+    names in the batch once.
     """
-    cache: dict = {}
-    out = {"given_dist": [], "surname_dist": [], "full_dist": []}
-    for pg, ps, pf, rg, rs, rf in zip(p_given, p_sur, p_full, r_given, r_sur, r_full):
-        out["given_dist"].append(_distance(_counts(pg, cache), _counts(rg, cache)))
-        out["surname_dist"].append(_distance(_counts(ps, cache), _counts(rs, cache)))
-        out["full_dist"].append(_distance(_counts(pf, cache), _counts(rf, cache)))
-    return pd.DataFrame(out)
+    columns = (p_given, r_given), (p_sur, r_sur), (p_full, r_full)
+    return pd.DataFrame(dict(zip(DISTANCES_TYPE.names, (_distances(a, b) for a, b in columns))))

@@ -27,6 +27,7 @@ only passing pairs leave the join's tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,11 +102,11 @@ def _profiled(
 
 
 def _split_counts(rn: Column, pn: Column, pairs_per_task: int) -> tuple[Column, Column]:
-    """Slices (registry, probe) for a cell of rn x pn candidate pairs."""
-    k = F.ceil(rn.cast("double") * pn.cast("double") / F.lit(float(pairs_per_task)))
-    nr = F.greatest(F.lit(1), F.least(rn, F.ceil(F.sqrt(k * rn / pn)))).cast("int")
-    np_ = F.greatest(F.lit(1), F.least(pn, F.ceil(k / nr))).cast("int")
-    return nr, np_
+    """Slices (registry, probe) for a cell of rn x pn candidate pairs; one each while they fit a task."""
+    np_ = F.least(pn, F.ceil(pn / F.lit(float(pairs_per_task) ** 0.5)))
+    nr = F.least(rn, F.ceil(rn * F.ceil(pn / np_) / F.lit(float(pairs_per_task))))
+    fits = rn.cast("double") * pn <= F.lit(float(pairs_per_task))
+    return F.when(fits, 1).otherwise(nr).cast("int"), F.when(fits, 1).otherwise(np_).cast("int")
 
 
 def _with_bucket(df: DataFrame, band_days: int, probe_side: bool) -> DataFrame:
@@ -116,46 +117,35 @@ def _with_bucket(df: DataFrame, band_days: int, probe_side: bool) -> DataFrame:
 
 
 def _shared_prefix_pairs(
-    p: DataFrame,
-    r: DataFrame,
-    cell: Sequence[str],
-    profile: str,
-    pairs_per_task: int,
+    p: DataFrame, r: DataFrame, cell: Sequence[str], profile: str, close: Column, pairs_per_task: int
 ) -> DataFrame:
-    """Pairs of one cell sharing a prefix bigram of `profile`, each pair once.
+    """(line key, _row): pairs of one cell that share a prefix bigram of `profile` and are `close`.
 
-    Both sides are exploded to one row per prefix bigram and joined on
-    (cell, bigram); a pair sharing several prefix bigrams is kept only at the
-    smallest one. Large (cell, bigram) groups are split into slices so that no
-    task handles more than about `pairs_per_task` pairs.
+    Both sides become one narrow row per prefix bigram, holding ids and birth times
+    only, and are joined on (cell, bigram). A pair appears once per shared bigram.
+    Cells of more than `pairs_per_task` pairs are split into slices.
     """
-    def tokens(df: DataFrame) -> DataFrame:
-        return df.withColumn("_tok", F.explode(profile))
-
-    pt, rt = tokens(p), tokens(r)
     key = [*cell, "_tok"]
+    pt = p.select(*cell, *LINE_KEY, F.col("birth_ts").alias("p_birth_ts"), F.explode(profile).alias("_tok"))
+    rt = r.select(*cell, "_row", F.col("birth_ts").alias("r_birth_ts"), F.explode(profile).alias("_tok"))
     rc = rt.groupBy(*key).agg(F.count(F.lit(1)).alias("_rn"))
     pc = pt.groupBy(*key).agg(F.count(F.lit(1)).alias("_pn"))
     nr, np_ = _split_counts(F.col("_rn"), F.col("_pn"), pairs_per_task)
     cells = rc.join(pc, key).select(*key, nr.alias("_nr"), np_.alias("_np"))
-    rt = (
-        rt.join(cells, key)
-        .withColumn("_rs", F.pmod(F.xxhash64("registry_id", "birth_ts", "_given", "_sur", "_full"), F.col("_nr")))
-        .withColumn("_ps", F.explode(F.sequence(F.lit(0), F.col("_np") - 1)))
+    # Nearly all cells fit a task, so the list of those to split is short.
+    split = materialize(cells.where("_nr > 1 OR _np > 1"))
+    none = F.array(F.lit(0))
+    rt = rt.join(split, key, "left").select(
+        *rt.columns,
+        F.coalesce(F.pmod(F.xxhash64("_row"), F.col("_nr")), F.lit(0)).alias("_rs"),
+        F.explode(F.coalesce(F.sequence(F.lit(0), F.col("_np") - 1), none)).alias("_ps"),
     )
-    pt = (
-        pt.join(cells, key)
-        .withColumn("_ps", F.pmod(F.xxhash64(*LINE_KEY), F.col("_np")))
-        .withColumn("_rs", F.explode(F.sequence(F.lit(0), F.col("_nr") - 1)))
+    pt = pt.join(split, key, "left").select(
+        *pt.columns,
+        F.coalesce(F.pmod(F.xxhash64(*LINE_KEY), F.col("_np")), F.lit(0)).alias("_ps"),
+        F.explode(F.coalesce(F.sequence(F.lit(0), F.col("_nr") - 1), none)).alias("_rs"),
     )
-    keys = [*key, "_rs", "_ps"]
-    side_cols = [c for c in p.columns if c not in cell]
-    reg_cols = [c for c in r.columns if c not in cell]
-    pt = pt.select(*keys, *[F.col(c).alias(f"p_{c}") for c in side_cols])
-    rt = rt.select(*keys, *[F.col(c).alias(f"r_{c}") for c in reg_cols])
-    pairs = pt.join(rt, keys)
-    first_shared = F.array_min(F.array_intersect(F.col(f"p_{profile}"), F.col(f"r_{profile}")))
-    return pairs.where(F.col("_tok") == first_shared).drop("_tok", "_rs", "_ps")
+    return pt.join(rt, [*key, "_rs", "_ps"]).where(close).select(*LINE_KEY, "_row")
 
 
 def prepare_registry_side(
@@ -170,7 +160,8 @@ def prepare_registry_side(
         raise ValueError("prefix-filtered fuzzy matching needs 0 < max_score <= 0.5")
     order = bigram_order(registry, list(dict.fromkeys(names)))
     r = _with_bucket(_profiled(registry, ["registry_id"], block, names, order, max_score, dedupe=True), band_days, False)
-    return order, materialize(r)
+    row = F.xxhash64("registry_id", *block, "birth_ts", "_given", "_sur", "_full").alias("_row")
+    return order, materialize(r.select("*", row))
 
 
 def side_key(rules: Sequence[Rule]) -> tuple:
@@ -197,35 +188,29 @@ def candidate_pairs(
     Equal on `block`, born less than band_days apart (0: the same instant),
     and sharing a prefix bigram of the full names or of the given names. No
     pair whose score passes is missed (see the module notes). Returns the line
-    key, registry_id, gap in days and both sides' profiles (prefixed p_, r_).
+    key, registry_id, gap in days and both sides' names and birth times (prefixed p_, r_).
     """
     if registry_side is None:
         registry_side = prepare_registry_side(registry, block, names, band_days, max_score)
     order, r = registry_side
-    p = _with_bucket(_profiled(lines, LINE_KEY, block, names, order, max_score, dedupe=False), band_days, True)
-    p = materialize(p)
+    p = materialize(_profiled(lines, LINE_KEY, block, names, order, max_score, dedupe=False))
     cell = [*block, "_bucket"]
-    parts = []
-    if "full" in branches:
-        parts.append(_shared_prefix_pairs(p, r, cell, "_pre_full", pairs_per_task))
-    if "given" in branches:
-        by_given = _shared_prefix_pairs(p, r, cell, "_pre_given", pairs_per_task)
-        if "full" in branches:
-            # Pairs the full-name branch already found.
-            full_shared = F.size(F.array_intersect(F.col("p__pre_full"), F.col("r__pre_full")))
-            by_given = by_given.where(F.coalesce(full_shared, F.lit(0)) == 0)
-        parts.append(by_given)
+    if band_days > 0:
+        apart = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts"))
+        close = apart < F.lit(band_days * SECONDS_PER_DAY)
+    else:
+        close = F.col("p_birth_ts") == F.col("r_birth_ts")
+    profiles = {"full": "_pre_full", "given": "_pre_given"}
+    bucketed = _with_bucket(p, band_days, True)
+    parts = [_shared_prefix_pairs(bucketed, r, cell, profiles[b], close, pairs_per_task) for b in branches]
     if not parts:
         raise ValueError("choose at least one of the branches 'full' and 'given'")
-    pairs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    pairs = pairs.drop("p__pre_full", "p__pre_given", "r__pre_full", "r__pre_given")
+    pairs = reduce(DataFrame.unionByName, parts).distinct()
+    names_of = ["birth_ts", "_given", "_sur", "_full"]
+    pairs = pairs.join(p.select(*LINE_KEY, *[F.col(c).alias(f"p_{c}") for c in names_of]), LINE_KEY)
+    pairs = pairs.join(r.select("_row", "registry_id", *[F.col(c).alias(f"r_{c}") for c in names_of]), "_row")
     gap = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts")) / F.lit(float(SECONDS_PER_DAY))
-    pairs = pairs.withColumn("day_gap", gap)
-    if band_days > 0:
-        pairs = pairs.where(F.col("day_gap") < F.lit(float(band_days)))
-    else:
-        pairs = pairs.where(F.col("p_birth_ts") == F.col("r_birth_ts"))
-    return pairs.withColumnsRenamed({"p_batch_id": "batch_id", "p_line_no": "line_no", "r_registry_id": "registry_id"})
+    return pairs.drop("_row").withColumn("day_gap", gap)
 
 
 def scored_pairs(pairs: DataFrame) -> DataFrame:

@@ -40,35 +40,38 @@ PROBE_FIELDS = (
 )
 
 
+# A table in fewer file splits than this is dealt anew to as many partitions.
+SMALL_TABLE_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a table read in fewer partitions than the cluster has cores one task per core.
+    """Deal out a small table that is stored in a few pieces.
 
-    Large tables arrive in many file splits and are left alone; a small table
-    stored as one row group would otherwise run its per-row work (key
-    explosion, name profiles) in a single task.
+    Stored as one row group, it would otherwise run its per-row work (key
+    explosion, name profiles) in a single task. Larger tables arrive in many
+    file splits and are left alone, whatever the cluster's size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(SMALL_TABLE_SPLITS) if df.rdd.getNumPartitions() < SMALL_TABLE_SPLITS else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table stored as `<data_dir>/<name>.parquet`, spread over the cores."""
+    """Read one table stored as `<data_dir>/<name>.parquet`, dealt out when small."""
     return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
-def read_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_records(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a headered CSV of person records with every column as a string.
 
-    Empty fields become NULL; spaces inside fields are kept as delivered.
+    Empty fields become NULL; spaces inside fields are kept as delivered. Files
+    with line breaks inside quoted fields need multi_line, which reads each file
+    in one task.
     """
     reader = (
         spark.read.option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("escape", '"')
     )
     if schema is not None:

@@ -77,15 +77,22 @@ def test_parse_ymd_accepts_only_year_month_day(spark):
         None,
         None,
         dt.datetime(1900, 1, 1, tzinfo=UTC),
-        dt.datetime(1990, 1, 5, 10, 30, tzinfo=UTC),
+        midnight,
         None,
     ]
     assert _one(spark, rows, "s string", readable_ymd("s")) == [True, True, False, False, False, False, True, True, None]
 
 
+def test_parse_ymd_ignores_a_valid_time(spark):
+    times = ["", " 23:59:59.123456", "T7:05Z", "T10:30:00+05:30", " 10:30 UTC", " 24:00", " 10:60", "\n", " ", " noon"]
+    got = _one(spark, [(f"1990-1-5{time}",) for time in times], "s string", parse_ymd("s"))
+    assert [g is not None for g in got] == [True] * 5 + [False] * 5
+    assert {g.replace(tzinfo=UTC) for g in got if g} == {dt.datetime(1990, 1, 5, tzinfo=UTC)}
+
+
 def test_day_gap_is_symmetric_and_fractional(spark):
     df = spark.createDataFrame([("1990-01-01 00:00", "1990-01-31 12:00")], "a string, b string")
-    a, b = parse_ymd("a"), parse_ymd("b")
+    a, b = F.to_timestamp("a"), F.to_timestamp("b")
     got = df.select(day_gap(a, b).alias("x"), day_gap(b, a).alias("y")).first()
     assert got["x"] == got["y"] == 30.5
     assert df.select(day_gap(a, F.lit(None).cast("timestamp"))).first()[0] is None

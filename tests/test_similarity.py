@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from civlink.functions.similarity import char_set_cosine, name_distance, name_score, passes
@@ -67,8 +68,12 @@ def _mutate(rng, s):
     return s + "H"
 
 
-def test_prefix_join_finds_every_passing_pair(spark):
-    """The prefix-filtered join returns exactly the pairs a full comparison accepts."""
+@pytest.mark.parametrize("pairs_per_task, ansi", [(20_000_000, "true"), (20, "false")])
+def test_prefix_join_finds_every_passing_pair(spark, pairs_per_task, ansi):
+    """The prefix-filtered join returns exactly the pairs a full comparison accepts.
+
+    Also when most cells are split into slices, and when ANSI mode is off.
+    """
     rng = random.Random(7)
     givens = ["ANA", "ANA MARIA", "JOSE", "JOSE LUIS", "MARIA", "LUIS", "EVA", "PEDRO PABLO", "SOFÍA", "ÑUSTA"]
     surnames = ["PEREZ LOPEZ", "LOPEZ PEREZ", "DE LA TORRE RUIZ", "RUIZ", "PAZ", "OÑA PAZ", "TORRES"]
@@ -88,10 +93,13 @@ def test_prefix_join_finds_every_passing_pair(spark):
     reg = reg.withColumn("birth_ts", F.to_timestamp("birth_date"))
     ln = spark.createDataFrame(lines, "batch_id long, line_no long, given_names string, surnames string, full_name string, sex string, birth_date string")
     ln = ln.withColumn("birth_ts", F.to_timestamp("birth_date"))
-    got = {
-        (r["line_no"], r["registry_id"], r["rule"], round(r["score"], 9))
-        for r in fuzzy_rule_pairs(ln, reg, [standard_rule("F01"), standard_rule("F02")]).collect()
-    }
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        pairs = fuzzy_rule_pairs(ln, reg, [standard_rule("F01"), standard_rule("F02")], pairs_per_task).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    got = {(r["line_no"], r["registry_id"], r["rule"], round(r["score"], 9)) for r in pairs}
     expected = set()
     for _, line_no, g, s, f, sex, bd in lines:
         for rid, rg, rs, rf, rsex, rbd in registry:
