@@ -75,9 +75,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as tokens and back, summed up by digests that other encoders can be held against."""
-    table = byte_bpe.read_table()
-    encoded = byte_bpe.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), table).drop("text")
-    return byte_bpe.decode(encoded, table).select(
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode(docs, byte_bpe.read_table(), check=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
