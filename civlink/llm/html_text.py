@@ -5,8 +5,8 @@ adverts, forms, reader comments, scripts) is left out while the page is read. Fo
 other element the density is its characters outside links per tag. The element whose
 children have the largest sum of densities holds the text; the lowest density on the
 way from it up to the page's body is the threshold that decides which of its neighbours
-belong to the text as well. A marked article or main element on that way is taken
-whole, so short paragraphs in it are never lost.
+belong to the text as well. Where a page marks articles or a main element, the search
+stays within them, and the one found is taken whole, so short paragraphs are never lost.
 
 Each block becomes a line: character references are decoded, white space becomes single
 spaces, empty blocks vanish. Defined results: NULL, empty and text-free pages give the
@@ -93,7 +93,7 @@ def _is_furniture(name: str, attributes: str, in_text: bool) -> bool:
         if key == "role" and value.lower() in ROLES:
             return True
         if key in ("class", "id"):
-            words = {word.lower() for word in _NAME_PARTS.findall(value)}
+            words = {word.lower() for word in [*_NAME_PARTS.findall(value), *re.findall(r"[a-zA-Z]+", value)]}
             if words & MARKS or (words & WEAK_MARKS and not words & TEXT_MARKS):
                 return True
     return False
@@ -169,7 +169,14 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
 
 def _main_ranges(root: Element) -> list[tuple[int, int]]:
     """Which pieces belong to the main text."""
-    best, largest, waiting = root, -1.0, [root]
+    marked, waiting = [], [root]
+    while waiting:
+        element = waiting.pop()
+        if element.name in ("article", "main") and element.chars:
+            marked.append(element)
+        else:
+            waiting.extend(element.children)
+    best, largest, waiting = root, -1.0, marked or [root]
     while waiting:
         element = waiting.pop()
         total = sum(child.density() for child in element.children)
@@ -179,9 +186,9 @@ def _main_ranges(root: Element) -> list[tuple[int, int]]:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    marked = [element for element in path if element.name in ("article", "main")]
-    if marked:
-        return [(marked[-1].start, marked[-1].end)]
+    whole = [element for element in path if element.name in ("article", "main")]
+    if whole:
+        return [(whole[-1].start, whole[-1].end)]
     threshold = min(element.density() for element in path) / 2
     ranges = [(best.start, best.end)]
     for inner, outer in zip(path, path[1:]):
