@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from civlink.llm.byte_bpe import SPLIT_PATTERN
 
-MOST_REMEMBERED = 200_000
+MOST_REMEMBERED = 800_000
 _CONTRACTION = regex.compile(r"'(?:s|t|re|ve|m|ll|d)")
 
 
@@ -75,7 +75,7 @@ class PrefixCounter:
         """Whether two tokens stay what they are when encoded together; a is empty at the start."""
         found = self.apart.get((a, b))
         if found is None:
-            if len(self.apart) > 2 * MOST_REMEMBERED:
+            if len(self.apart) > MOST_REMEMBERED:
                 self.apart.clear()
             found = self.apart[a, b] = self._merge(a + b) == ([a, b] if a else [b])
         return found
