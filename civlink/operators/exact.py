@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civlink.operators.rules import Rule
+from civlink.session import stored
 
 LINE_KEY = ["batch_id", "line_no"]
 
@@ -130,9 +131,10 @@ def exact_cascade(
 
     Matching by a rule depends only on the line and the registry (registry rows
     are never used up), so "match, remove, repeat" equals "match every rule and
-    keep each line's lowest priority".
+    keep each line's lowest priority". The join runs once: its pairs are stored, as
+    they are read for the lowest priorities and again for the pairs that have them.
     """
-    return keep_first_rule(rule_pairs(lines, registry, rules, allowed, registry_side))
+    return keep_first_rule(stored(rule_pairs(lines, registry, rules, allowed, registry_side), "exact-pairs"))
 
 
 def keep_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:

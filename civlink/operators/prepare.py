@@ -16,13 +16,14 @@ from civlink.session import materialize
 LINE_KEY = ("batch_id", "line_no")
 
 
-def prepare_registry(registry: DataFrame, fill_names: bool = True) -> DataFrame:
+def prepare_registry(registry: DataFrame, fill_names: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
     """Registry rows ready for linkage, repeated rows kept (they count in guards).
 
     Adds registry_id (the national id), fills a NULL or empty full name from the
     name parts, keeps stored initials and derives them from the full name when
     NULL, and parses birth and death dates. With fill_names=False the stored
-    full name and initials are used as they are.
+    full name and initials are used as they are. Columns named in `extra` are
+    carried along at the end.
     """
     cols = set(registry.columns)
     full = F.col("full_name") if "full_name" in cols else F.lit(None).cast("string")
@@ -44,6 +45,7 @@ def prepare_registry(registry: DataFrame, fill_names: bool = True) -> DataFrame:
         "father_id",
         ini.alias("initials"),
         parse_ymd(death).alias("death_ts"),
+        *extra,
     )
 
 

@@ -67,7 +67,7 @@ def link_batches(registry_raw: DataFrame, probe_raw: DataFrame, batches: DataFra
     lines = materialize(batch_lines(probe_raw, table))
     registry = prepare_registry(registry_raw)
     ex_rules, fz_rules = exact_rules(rules), fuzzy_rules(rules)
-    exact = materialize(ex.exact_cascade(lines, registry, ex_rules, allowed=ALLOWED))
+    exact = ex.exact_cascade(lines, registry, ex_rules, allowed=ALLOWED)
     matches = exact.select(*LINE_KEY, "registry_id", "rule", F.lit(None).cast("double").alias("score"))
     if fz_rules:
         rest = unmatched(lines, exact)

@@ -71,15 +71,14 @@ def link_prepared(
 ) -> tuple[DataFrame, DataFrame]:
     """Exact then fuzzy cascade on prepared tables; returns (matches, exact pairs).
 
-    The exact stage's pairs are materialized: they feed both the output and the
-    choice of lines for the fuzzy stage. With `index`, its registry side is
-    reused instead of being rebuilt.
+    The exact stage's pairs feed both the output and the choice of lines for the
+    fuzzy stage. With `index`, its registry side is reused instead of being rebuilt.
     """
     ex_rules, fz_rules = exact_rules(rules), fuzzy_rules(rules)
     keys = index.exact_keys if index is not None else None
     sides = index.fuzzy_sides if index is not None else None
     if ex_rules:
-        exact = materialize(ex.exact_cascade(lines, registry, ex_rules, registry_side=keys))
+        exact = ex.exact_cascade(lines, registry, ex_rules, registry_side=keys)
     else:
         exact = lines.sparkSession.createDataFrame(
             [], "batch_id bigint, line_no bigint, registry_id string, rule string, priority int"
@@ -114,7 +113,8 @@ def link(
     if index is not None and index.fill_names != fill_names:
         raise ValueError("the registry index was built with another fill_names")
     registry = index.registry if index is not None else prepare_registry(registry_raw, fill_names=fill_names)
-    lines = prepare_probe(probe_raw, fill_names=fill_names)
+    arrival = tuple(c for c in ("received_at",) if c in probe_raw.columns)
+    lines = prepare_probe(probe_raw, fill_names=fill_names, extra=arrival)
     matches, exact = link_prepared(lines, registry, rules, pairs_per_task, index)
     # Matches feed the unmatched lines, the report and any writer: compute once.
     matches = materialize(matches)

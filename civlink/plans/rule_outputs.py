@@ -17,7 +17,6 @@ from civlink.operators import fuzzy as fz
 from civlink.operators.rules import STANDARD_RULES, exact_rules, fuzzy_rules, standard_rule
 from civlink.operators.setops import unmatched
 from civlink.plans.inputs import LinkageInputs
-from civlink.session import materialize
 
 LINE_KEY = ex.LINE_KEY
 
@@ -116,7 +115,7 @@ def unmatched_after_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fuzzy_input(src: LinkageInputs) -> tuple[DataFrame, DataFrame, tuple]:
     lines, registry, rules = src.lines(), src.registry(), src.rules()
-    pairs = materialize(ex.exact_cascade(lines, registry, exact_rules(rules)))
+    pairs = ex.exact_cascade(lines, registry, exact_rules(rules))
     return unmatched(lines, pairs), registry, rules
 
 

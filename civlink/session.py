@@ -52,16 +52,16 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Compute a costly intermediate result once and read it back.
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Compute a result once, write it as a Parquet table and read it back.
 
-    Written as Parquet to the cluster's shared checkpoint folder, so it survives
-    the loss of executors and is read column by column. Without a checkpoint
-    folder the result is persisted instead.
+    The table is `<folder>/<name>`, which must not exist yet, or else a new folder
+    under the cluster's shared checkpoint folder, so it survives the loss of executors
+    and is read column by column. Without either folder the result is persisted.
     """
     spark = df.sparkSession
-    if checkpoint_dir(spark) is None:
+    if folder is None and checkpoint_dir(spark) is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = output_dir(spark, name)
+    path = output_dir(spark, name) if folder is None else f"{folder.rstrip('/')}/{name}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
