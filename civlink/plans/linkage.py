@@ -131,8 +131,8 @@ def pruned_registry(registry_raw: DataFrame, matches: DataFrame) -> DataFrame:
 def write_linkage(result: LinkResult, out_dir: str, registry_raw: DataFrame | None = None) -> dict[str, str]:
     """Write matches, unmatched lines and the report (and a pruned registry when given).
 
-    Each output is a headered CSV folder under `out_dir`, replacing earlier
-    output; the report, a few rows, is written as one file. Returns the paths.
+    Each output is a new headered CSV folder under `out_dir`; the report, a few
+    rows, is written as one file. Returns the paths.
     """
     from civlink.sources.csv_files import write_csv
 

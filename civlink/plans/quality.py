@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civlink.functions.dates import parse_ymd
 from civlink.operators.prepare import LINE_KEY
 from civlink.plans.inputs import LinkageInputs
+from civlink.session import stored
 from civlink.sources.tables import PROBE_FIELDS, REGISTRY_COLUMNS
 
 PLACEHOLDER_ID = "0000000000"
@@ -87,20 +88,21 @@ def probe_line_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return clean, quarantine
 
 
-def load_probe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines of known batches with their batch's submitter and arrival, copies counted."""
-    return probe_line_table(spark, data_dir)[0]
+def load_probe_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct lines of known batches with their batch's submitter and arrival, copies counted.
 
-
-def write_probe_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the clean line table and the quarantined lines of unknown batches as Parquet."""
+    Written as table `probe_lines`; lines of unknown batches go to table `quarantine`.
+    """
     clean, quarantine = probe_line_table(spark, data_dir)
-    clean.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/probe_lines")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
+    stored(quarantine, "quarantine", out_dir)
+    return stored(clean, "probe_lines", out_dir)
+
 
+def probe_quality_by_submitter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per submitter and field: lines, NULLs, malformed values, and redelivered lines.
 
-def probe_quality_by_submitter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per submitter and field: lines, NULLs, malformed values, and redelivered lines."""
+    Written as table `probe_quality`.
+    """
     lines, src = _lines_with_deliveries(spark, data_dir)
     lines = lines.join(src.batches().select("batch_id", "submitter"), "batch_id")
     aggs = [F.count(F.lit(1)).alias("lines"), F.count_if(F.col("deliveries") > 1).alias("redelivered")]
@@ -120,9 +122,5 @@ def probe_quality_by_submitter(spark: SparkSession, data_dir: str) -> DataFrame:
         for c in PROBE_FIELDS
     ]
     out = per.select("submitter", F.col("lines").cast("long"), F.col("redelivered").cast("long"), F.inline(F.array(*rows)))
-    return out.select("submitter", "field", "lines", "nulls", "malformed", "redelivered")
-
-
-def write_probe_quality(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write the per-submitter validation report as a headered CSV folder."""
-    probe_quality_by_submitter(spark, data_dir).write.mode("overwrite").option("header", "true").csv(path)
+    out = out.select("submitter", "field", "lines", "nulls", "malformed", "redelivered")
+    return stored(out, "probe_quality", out_dir)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from civlink.sources.csv_files import read_csv, write_csv
 
 
@@ -20,6 +23,7 @@ def test_round_trip_keeps_every_value(spark):
     df = spark.createDataFrame(rows, "id bigint, text string, score double")
     path = tempfile.mkdtemp(prefix="csv-") + "/out"
     write_csv(df, path)
-    write_csv(df, path)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_csv(df.limit(1), path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
