@@ -5,8 +5,8 @@ adverts, forms, reader comments, scripts) is left out while the page is read. Fo
 other element the density is its characters outside links per tag. The element whose
 children have the largest sum of densities holds the text; the lowest density on the
 way from it up to the page's body is the threshold that decides which of its neighbours
-belong to the text as well. Where a page marks articles or a main element, the search
-stays within them, and the one found is taken whole, so short paragraphs are never lost.
+belong to the text as well. An article or main element around the text found is taken
+whole, so short paragraphs are never lost, and so are other articles above the threshold.
 
 Each block becomes a line: character references are decoded, white space becomes single
 spaces, empty blocks vanish. Defined results: NULL, empty and text-free pages give the
@@ -42,6 +42,7 @@ BLOCKS = {
     *("figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li", "main", "ol", "p"),
     *("pre", "search", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"),
 }
+ARTICLES = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup"}
 # A start tag of the first kind ends an open element of the second, up to the nearest of the third.
 ENDS = {
@@ -113,7 +114,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
             opened[element.name] -= 1
             skipped -= element.start < 0
             links -= element.name == "a"
-            texts -= element.name in ("article", "main")
+            texts -= element.name in ARTICLES
             if element.name in BLOCKS and not skipped:
                 pieces.append(None)
             if element.start >= 0 and element.parent is not None:
@@ -161,7 +162,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
             opened[name] += 1
             skipped += furniture
             links += name == "a"
-            texts += name in ("article", "main")
+            texts += name in ARTICLES
     add(page[at:])
     close(0)
     return root, pieces
@@ -169,33 +170,41 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
 
 def _main_ranges(root: Element) -> list[tuple[int, int]]:
     """Which pieces belong to the main text."""
-    marked, waiting = [], [root]
+    best, largest, waiting, articles = root, (-1.0, False), [root], []
     while waiting:
         element = waiting.pop()
-        if element.name in ("article", "main") and element.chars:
-            marked.append(element)
-        else:
-            waiting.extend(element.children)
-    best, largest, waiting = root, -1.0, marked or [root]
-    while waiting:
-        element = waiting.pop()
-        total = sum(child.density() for child in element.children)
-        if total > largest:
-            best, largest = element, total
+        loose = element.chars - element.link_chars - sum(child.chars - child.link_chars for child in element.children)
+        total = loose + sum(child.density() for child in element.children)
+        if (total, element.name in ARTICLES) > largest:
+            best, largest = element, (total, element.name in ARTICLES)
+        if element.name in ARTICLES:
+            articles.append(element)
         waiting.extend(element.children)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    whole = [element for element in path if element.name in ("article", "main")]
-    if whole:
-        return [(whole[-1].start, whole[-1].end)]
     threshold = min(element.density() for element in path) / 2
-    ranges = [(best.start, best.end)]
-    for inner, outer in zip(path, path[1:]):
-        for child in outer.children:
-            if child is not inner and (child.name in HEADINGS or child.density() >= threshold) and child.link_chars <= child.chars / 2:
-                ranges.append((child.start, child.end))
-    return sorted(ranges)
+    whole = [element for element in path if element.name in ARTICLES]
+    if whole:
+        ranges = [(whole[-1].start, whole[-1].end)]
+    else:
+        ranges = [(best.start, best.end)]
+        for inner, outer in zip(path, path[1:]):
+            for child in outer.children:
+                if child is not inner and (child.name in HEADINGS or child.density() >= threshold) and child.link_chars <= child.chars / 2:
+                    ranges.append((child.start, child.end))
+    ranges += [(other.start, other.end) for other in articles if other.density() >= threshold and other.link_chars <= other.chars / 2]
+    return _joined(ranges)
+
+
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, without those inside others."""
+    joined, reached = [], -1
+    for start, end in sorted(ranges, key=lambda r: (r[0], -r[1])):
+        if end > reached:
+            joined.append((start, end))
+            reached = end
+    return joined
 
 
 def main_text(page: str | None) -> str:

@@ -29,6 +29,17 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = "A long paragraph about one thing and another. " * 9
+
+
+def test_articles_do_not_hide_other_text():
+    long = f"<p>{LONG}</p>"
+    found = html_text.main_text(f"<div><div>{long * 2}</div><div>{long}</div></div><article><h3>Next</h3><p>Soon</p></article>")
+    assert found.count("A long") == 27 and "Soon" not in found
+    found = html_text.main_text(f"<div><article>{long * 2}<p>One</p></article></div><div><article>{long}<p>Two</p></article></div><div>Bye</div>")
+    assert found.count("A long") == 27 and "One" in found and "Two" in found and "Bye" not in found
+
+
 def test_long_and_broken_pages():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
     assert html_text.main_text("<b>x" * 20_000 + "</i>" * 2_000) == "x" * 20_000
