@@ -1,7 +1,8 @@
 """The main text of a web page, found by composite text density.
 
 Furniture that pages mark as such (menus, page headers and footers, sidebars, notices,
-adverts, forms, reader comments, scripts) is left out while the page is read. For every
+adverts, forms, reader comments, scripts) is left out; a class or id that sounds like
+furniture does not count where most of the page's text stands under it. For every
 other element the density is its characters outside links per tag. The element whose
 children have the largest sum of densities holds the text; the lowest density on the
 way from it up to the page's body is the threshold that decides which of its neighbours
@@ -53,15 +54,22 @@ ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-# Words in a class or id that mark furniture; the second group only without a word of the third.
+# Words in a class or id that hint at furniture; the weak ones only without a word that names text.
 MARKS = {
     *("ad", "ads", "adslot", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion"),
     *("sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar"),
     *("footer", "comment", "comments", "disqus", "respond", "replies", "cookie", "cookies", "consent", "gdpr", "popup"),
     *("modal", "newsletter", "subscribe", "subscription", "signup", "login", "share", "sharing", "social", "related", "widget"),
 }
+# Texts by others, which can be longer than the page's own.
+BY_OTHERS = {
+    *("ad", "ads", "adslot", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored"),
+    *("comment", "comments", "disqus", "respond", "replies"),
+}
 WEAK_MARKS = {"header", "masthead", "banner", "notice", "notices", "alert", "search"}
 TEXT_MARKS = {"article", "content", "entry", "post", "story", "text", "title", "heading"}
+# Words of names such as has-sidebar or comments-open, which do not say what the element is.
+STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled", "free"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "alertdialog", "menu", "menubar"}
 
 
@@ -74,6 +82,11 @@ class Element:
     tags: int = 1
     chars: int = 0
     link_chars: int = 0
+    # Characters outside links, those in marked elements included, and how many are an article's own.
+    held: int = 0
+    held_by_article: int = 0
+    in_article: bool = False
+    marks: frozenset[str] = frozenset()
     children: list[Element] = field(default_factory=list)
 
     def density(self) -> float:
@@ -83,7 +96,7 @@ class Element:
 def _is_furniture(name: str, attributes: str, in_text: bool) -> bool:
     if name in FURNITURE or (name == "header" and not in_text):
         return True
-    if not attributes or name in ("html", "body", "main"):
+    if not attributes or name == "main":
         return False
     for key, *values in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values)
@@ -93,17 +106,68 @@ def _is_furniture(name: str, attributes: str, in_text: bool) -> bool:
             return True
         if key == "role" and value.lower() in ROLES:
             return True
-        if key in ("class", "id"):
-            words = {word.lower() for word in [*_NAME_PARTS.findall(value), *re.findall(r"[a-zA-Z]+", value)]}
-            if words & MARKS or (words & WEAK_MARKS and not words & TEXT_MARKS):
-                return True
     return False
 
 
+def _marks(attributes: str) -> frozenset[str]:
+    """The words in a class or id that hint at furniture."""
+    marks, weak, text = set(), set(), False
+    for key, *values in _ATTRIBUTE.findall(attributes):
+        for name in "".join(values).split() if key.lower() in ("class", "id") else ():
+            words = {word.lower() for word in [*_NAME_PARTS.findall(name), *re.findall(r"[a-zA-Z]+", name)]}
+            text = text or not words.isdisjoint(TEXT_MARKS)
+            if words.isdisjoint(STATES):
+                marks |= words & MARKS
+                weak |= words & WEAK_MARKS
+    return frozenset(marks if text else marks | weak)
+
+
+def _named_furniture(elements: list[Element]) -> list[Element]:
+    """The elements, of all in page order, that are furniture by their class or id.
+
+    A name is only a hint: it never removes an article, nor elements that hold most of the
+    page's text, alone or together with others of that name. Texts by others are the
+    exception where an article has text besides them.
+    """
+    page = elements[0]
+    shared, reached = Counter(), Counter()
+    marked = [element for element in elements if element.marks and element.name not in ARTICLES]
+    by_others = {
+        id(element)
+        for element in marked
+        if page.held_by_article and not element.held_by_article and not element.marks.isdisjoint(BY_OTHERS)
+    }
+    marked = [element for element in marked if id(element) in by_others or element.held <= page.held / 2]
+    for element in marked:
+        for mark in element.marks:
+            if element.start >= reached[mark]:
+                shared[mark] += element.held
+                reached[mark] = element.end
+    return [e for e in marked if id(e) in by_others or any(shared[mark] <= page.held / 2 for mark in e.marks)]
+
+
+def _sum_up(elements: list[Element], pieces: list[str | None]) -> None:
+    """Link the elements to a tree with totals, without furniture by name, whose pieces are emptied."""
+    emptied, left_out = 0, set()
+    for element in _named_furniture(elements):
+        left_out.add(id(element))
+        if element.start >= emptied:
+            emptied = element.end
+            pieces[element.start : emptied] = [""] * (emptied - element.start)
+    for element in elements[1:]:
+        if id(element) not in left_out:
+            element.parent.children.append(element)
+    for element in reversed(elements):
+        for child in element.children:
+            element.tags += child.tags
+            element.chars += child.chars
+            element.link_chars += child.link_chars
+
+
 def _parse(page: str) -> tuple[Element, list[str | None]]:
     """The tree without furniture, and its pieces of text in page order; None ends a block."""
     root = Element("body", None, 0)
-    stack, pieces, opened = [root], [], Counter()
+    stack, elements, pieces, opened = [root], [root], [], Counter()
     skipped, links, texts, at = 0, 0, 0, 0
 
     def close(depth: int) -> None:
@@ -118,17 +182,19 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
             if element.name in BLOCKS and not skipped:
                 pieces.append(None)
             if element.start >= 0 and element.parent is not None:
-                above = element.parent
-                above.tags += element.tags
-                above.chars += element.chars
-                above.link_chars += element.link_chars
+                element.parent.held += element.held
+                element.parent.held_by_article += element.held_by_article
 
     def add(text: str) -> None:
         if text and not skipped:
             pieces.append(text)
             n = len(text) - text.count(" ") - text.count("\n")
             stack[-1].chars += n
-            stack[-1].link_chars += n if links else 0
+            if links:
+                stack[-1].link_chars += n
+            else:
+                stack[-1].held += n
+                stack[-1].held_by_article += n if stack[-1].in_article else 0
 
     while token := _TOKEN.search(page, at):
         add(page[at : token.start()])
@@ -157,7 +223,9 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
             furniture = _is_furniture(name, token["attributes"], texts > 0)
             element = Element(name, stack[-1], -1 if furniture else len(pieces))
             if not skipped and not furniture:
-                stack[-1].children.append(element)
+                element.marks = _marks(token["attributes"]) if token["attributes"] else element.marks
+                element.in_article = (stack[-1].in_article or name in ARTICLES) and element.marks.isdisjoint(BY_OTHERS)
+                elements.append(element)
             stack.append(element)
             opened[name] += 1
             skipped += furniture
@@ -165,6 +233,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
             texts += name in ARTICLES
     add(page[at:])
     close(0)
+    _sum_up(elements, pieces)
     return root, pieces
 
 

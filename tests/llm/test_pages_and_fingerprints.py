@@ -40,6 +40,22 @@ def test_articles_do_not_hide_other_text():
     assert found.count("A long") == 27 and "One" in found and "Two" in found and "Bye" not in found
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'>{0}{0}<div class=sidebar>More</div></div>",
+        "<article class='post comments-open'>{0}{0}<section id=comments><article class=comment>More</article></section></article>",
+        "<div class=widget-container>{0}{0}</div><div class='widget share'>More</div>",
+        "<div class=widget>{0}</div><div class=widget>{0}</div><div class=share>More</div>",
+        "<div class=related><article>{0}{0}</article></div><div class=ads>More</div>",
+        "<article>{0}{0}</article><div class=comments><p>More</p>{0}{0}{0}{0}{0}</div>",
+    ],
+)
+def test_names_do_not_remove_the_text(page):
+    found = html_text.main_text(page.format(f"<p>{LONG}</p>"))
+    assert found.count("A long") == 18 and "More" not in found
+
+
 def test_long_and_broken_pages():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
     assert html_text.main_text("<b>x" * 20_000 + "</i>" * 2_000) == "x" * 20_000
