@@ -4,10 +4,11 @@ Furniture that pages mark as such (menus, page headers and footers, sidebars, no
 adverts, forms, reader comments, scripts) is left out; a class or id that sounds like
 furniture does not count where most of the page's text stands under it. For every
 other element the density is its characters outside links per tag. The element whose
-children have the largest sum of densities holds the text; the lowest density on the
-way from it up to the page's body is the threshold that decides which of its neighbours
-belong to the text as well. An article or main element around the text found is taken
-whole, so short paragraphs are never lost, and so are other articles above the threshold.
+children have the largest sum of densities holds the text. An article or main element
+around it is taken whole, so short paragraphs are never lost. Without one, the text may
+be spread over the page, and all of it is taken but what consists mostly of links.
+Other articles belong to the text from half of the lowest density on the way from the
+element found up to the page's body.
 
 Each block becomes a line: character references are decoded, white space becomes single
 spaces, empty blocks vanish. Defined results: NULL, empty and text-free pages give the
@@ -92,6 +93,9 @@ class Element:
     def density(self) -> float:
         return (self.chars - self.link_chars) / self.tags
 
+    def mostly_links(self) -> bool:
+        return self.link_chars > self.chars / 2
+
 
 def _is_furniture(name: str, attributes: str, in_text: bool) -> bool:
     if name in FURNITURE or (name == "header" and not in_text):
@@ -237,8 +241,17 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
     return root, pieces
 
 
-def _main_ranges(root: Element) -> list[tuple[int, int]]:
-    """Which pieces belong to the main text."""
+def _has_text(box: Element) -> bool:
+    """Whether an element made mostly of links has text of its own beside them."""
+    blocks = [child for child in box.children if child.name in BLOCKS]
+    if any(block.chars and block.name not in HEADINGS and not block.mostly_links() for block in blocks):
+        return True
+    links = box.link_chars - sum(block.link_chars for block in blocks)
+    return box.chars - sum(block.chars for block in blocks) > 2 * links
+
+
+def _main_pieces(root: Element) -> bytearray:
+    """1 for each piece that belongs to the main text, 0 for the others."""
     best, largest, waiting, articles = root, (-1.0, False), [root], []
     while waiting:
         element = waiting.pop()
@@ -253,40 +266,39 @@ def _main_ranges(root: Element) -> list[tuple[int, int]]:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(element.density() for element in path) / 2
-    whole = [element for element in path if element.name in ARTICLES]
-    if whole:
-        ranges = [(whole[-1].start, whole[-1].end)]
-    else:
-        ranges = [(best.start, best.end)]
-        for inner, outer in zip(path, path[1:]):
-            for child in outer.children:
-                if child is not inner and (child.name in HEADINGS or child.density() >= threshold) and child.link_chars <= child.chars / 2:
-                    ranges.append((child.start, child.end))
-    ranges += [(other.start, other.end) for other in articles if other.density() >= threshold and other.link_chars <= other.chars / 2]
-    return _joined(ranges)
-
-
-def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The ranges in order, without those inside others."""
-    joined, reached = [], -1
-    for start, end in sorted(ranges, key=lambda r: (r[0], -r[1])):
-        if end > reached:
-            joined.append((start, end))
-            reached = end
-    return joined
+    whole = next((element for element in reversed(path) if element.name in ARTICLES), root)
+    kept = bytearray(root.end)
+
+    def keep(element: Element, value: bool) -> None:
+        kept[element.start : element.end] = bytes([value]) * (element.end - element.start)
+
+    keep(whole, True)
+    if whole is root:
+        beside = [child for inner, outer in zip(path, path[1:]) for child in outer.children if child is not inner]
+        while beside:
+            box = beside.pop()
+            if box.name in BLOCKS and box.mostly_links():
+                keep(box, _has_text(box))
+                beside.extend(box.children)
+    reached = 0
+    for article in sorted(articles, key=lambda a: a.start):
+        if article.start >= reached and (whole is root or not whole.start <= article.start < whole.end):
+            belongs = article.density() >= threshold and not article.mostly_links()
+            keep(article, belongs)
+            reached = article.end if belongs else reached
+    return kept
 
 
 def main_text(page: str | None) -> str:
     """The main text of one page, a line per block."""
     root, pieces = _parse(page or "")
     lines, block = [], []
-    for start, end in _main_ranges(root):
-        for piece in [*pieces[start:end], None]:
-            if piece is not None:
-                block.append(piece)
-            elif block:
-                lines.append(" ".join(html.unescape("".join(block)).split()))
-                block = []
+    for piece, kept in zip([*pieces, None], [*_main_pieces(root), 1]):
+        if piece is None:
+            lines.append(" ".join(html.unescape("".join(block)).split()))
+            block = []
+        elif kept:
+            block.append(piece)
     return "\n".join(line for line in lines if line)
 
 

@@ -56,6 +56,15 @@ def test_names_do_not_remove_the_text(page):
     assert found.count("A long") == 18 and "More" not in found
 
 
+def test_short_parts_and_loose_text_are_kept():
+    long, links = f"<p>{LONG}</p>", "<ul><li><a>Another page</a><li><a>And another</a></ul>"
+    page = f"Intro <a>here</a><div><h1>Title</h1><section>{long * 2}</section><section><h2>End</h2><p>Short.</p></section>Loose</div>"
+    text = ["Intro here", "Title", LONG.strip(), LONG.strip(), "End", "Short.", "Loose"]
+    assert html_text.main_text(page).split("\n") == text
+    assert html_text.main_text(f"<div><h3>More</h3>{links}</div>{page}{links}").split("\n") == text
+    assert html_text.main_text(f"{page}<div><p>Sources</p>{links}</div>").split("\n") == [*text, "Sources"]
+
+
 def test_long_and_broken_pages():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
     assert html_text.main_text("<b>x" * 20_000 + "</i>" * 2_000) == "x" * 20_000
