@@ -154,18 +154,20 @@ def run_linkage(
     out_dir: str,
     rules: Sequence[Rule] | None = None,
     prune: bool = False,
+    multi_line: bool = False,
 ) -> LinkResult:
     """Link a probe CSV against a registry CSV and write all outputs under out_dir.
 
     Both inputs are headered CSV read with every column as a string. The
     probe needs batch_id and line_no columns; they are cast to integers.
-    Without `rules` the standard rule book is used.
+    Without `rules` the standard rule book is used. Inputs with line breaks
+    inside quoted fields need multi_line, which reads each file in one task.
     """
     from civlink.operators.rules import STANDARD_RULES
     from civlink.sources.tables import read_records
 
-    registry_raw = read_records(spark, registry_path)
-    probe_raw = read_records(spark, probe_path)
+    registry_raw = read_records(spark, registry_path, multi_line=multi_line)
+    probe_raw = read_records(spark, probe_path, multi_line=multi_line)
     probe_raw = probe_raw.withColumns({k: F.col(k).cast("long") for k in ex.LINE_KEY})
     result = link(registry_raw, probe_raw, rules or STANDARD_RULES)
     write_linkage(result, out_dir, registry_raw if prune else None)

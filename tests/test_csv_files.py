@@ -7,7 +7,9 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from civlink.plans.linkage import run_linkage
 from civlink.sources.csv_files import read_csv, write_csv
+from civlink.sources.tables import PROBE_FIELDS, REGISTRY_COLUMNS
 
 
 def test_round_trip_keeps_every_value(spark):
@@ -27,3 +29,20 @@ def test_round_trip_keeps_every_value(spark):
         write_csv(df.limit(1), path)
     back = read_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_linkage_reads_line_breaks_inside_fields(spark):
+    # Made-up people.
+    people = [
+        ("A1", "Ana", '"Ruiz\nSoto"', '"Ruiz\nSoto Ana"', "F", "1980-02-03", "M1", "P1"),
+        ("B2", "Luis", "Vega", "Vega Luis", "M", "1975-06-07", "M2", "P2"),
+    ]
+    folder = tempfile.mkdtemp(prefix="csv-")
+    registry = [",".join(REGISTRY_COLUMNS), *(",".join([*person, "", "", '"North\nside"', ""]) for person in people)]
+    probe = [",".join(["batch_id", "line_no", *PROBE_FIELDS]), *(",".join(["1", str(i), *person]) for i, person in enumerate(people))]
+    for name, lines in (("registry", registry), ("probe", probe)):
+        with open(f"{folder}/{name}.csv", "w") as file:
+            file.write("\n".join(lines) + "\n")
+    result = run_linkage(spark, f"{folder}/registry.csv", f"{folder}/probe.csv", f"{folder}/out", multi_line=True)
+    assert {(r["line_no"], r["registry_id"]) for r in result.matches.collect()} == {(0, "A1"), (1, "B2")}
+    assert result.unmatched.count() == 0
