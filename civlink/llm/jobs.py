@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civlink.llm import byte_bpe, fingerprints, html_text, language, mixing, near_dedup, quality, token_counts, toxicity, url_filter
+from civlink.llm import (
+    byte_bpe,
+    filter_audit,
+    fingerprints,
+    html_text,
+    language,
+    lexical_search,
+    mixing,
+    near_dedup,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+    url_filter,
+)
 
 # Which sites page_verdicts admits: (host, start of the path, verdict).
 SITE_RULES = [
@@ -96,3 +110,23 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = token_counts.count_prefixes(docs, token_counts.read_tokenizer())
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes at each step of every order, per language."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = filter_audit.audit(docs, _table(spark, data_dir, "labels").select("doc_id", "quality", "toxic"))
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    return found.select("part", "filter_order", "step", *counts)
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens stand in the token files, with a checksum of the ids read back."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    blocks = token_files.write_tokens(docs, token_counts.read_tokenizer())
+    return token_files.read_documents(blocks).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item, to find where its text may come from."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
