@@ -22,8 +22,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -37,7 +39,9 @@ from civlink.session import stored
 IDS_PER_BLOCK = 1 << 16
 END_ID = 0
 LEVEL = 1
-MOST_REMEMBERED = 800_000
+MOST_REMEMBERED = 1_500_000
+# Texts that are encoded together, which bounds the working memory.
+TEXTS_AT_ONCE = 256
 
 BLOCKS = (
     "part int, start long, n_ids int, planes array<binary>, doc_ids array<long>, doc_starts array<long>, doc_sizes array<long>"
@@ -45,15 +49,18 @@ BLOCKS = (
 # Stands for a missing doc_id, as pandas has no whole numbers besides NULL.
 NO_ID = -(1 << 63)
 _ID = np.dtype("<u4")
-# Words never reach over a space that a word follows, so the parts between can be encoded on their own.
-_CUT = re.compile(r" (?=\S)")
+# Parts of a text that never share a token with their neighbours: a word of Latin letters or a run of
+# signs, with the space before it; a line break; else all up to the next space that a word follows.
+_LETTERS, _SIGNS = "A-Za-zÀ-ÖØ-öø-ɏ", r"!-&(-/:-@\[-`{-~"
+_PART = re.compile(
+    rf" ?[{_LETTERS}]++(?=[\s{_SIGNS}]|\Z)| ?[{_SIGNS}]++(?=[\s{_LETTERS}]|\Z)|\n(?=\S)|.+?(?= \S|\Z)", re.DOTALL
+)
 
 
-class TextEncoder(dict):
-    """Encodes texts with a tokenizer file's content; remembers the ids of parts between spaces."""
+class TextEncoder:
+    """Encodes texts with a tokenizer file's content; remembers the ids of parts of texts."""
 
     def __init__(self, tokenizer: str) -> None:
-        super().__init__()
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -61,22 +68,28 @@ class TextEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, _ID).tobytes()
-
-    def __missing__(self, part: str) -> bytes:
-        found = self[part] = self._ids(f" {part}")
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        if self.special.search(text):
-            return self._ids(text)
-        if len(self) > MOST_REMEMBERED:
-            self.clear()
-        first, *others = _CUT.split(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, others))
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        if len(self.known) > MOST_REMEMBERED:
+            self.known.clear()
+        # A special token joins no part, but white space around it does not count as followed by a word.
+        parts = [[text] if self.special.search(text) else _PART.findall(text) for text in texts]
+        together = list(chain.from_iterable(parts))
+        found = list(map(self.known.get, together))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = list({together[i] for i in missing})
+        self.known.update(zip(new, self._encode(new)))
+        for i in missing:
+            found[i] = self.known[together[i]]
+        ids = iter(found)
+        for own in parts:
+            yield b"".join(islice(ids, len(own)))
 
 
 @lru_cache(maxsize=1)
@@ -97,6 +110,13 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.column_stack([np.frombuffer(decompress(plane), np.uint8) for plane in planes]).view(_ID).ravel()
 
 
+def _encoded(batches: Iterator[pd.DataFrame], encoder: TextEncoder) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.iloc[start : start + TEXTS_AT_ONCE]
+            yield from zip(part["doc_id"], encoder.encode([text or "" for text in part["text"]]))
+
+
 def _blocks(tokenizer: str, end_id: int, ids_per_block: int):
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, end = TaskContext.get().partitionId(), np.array([end_id], _ID).tobytes()
@@ -107,17 +127,16 @@ def _blocks(tokenizer: str, end_id: int, ids_per_block: int):
             row = (part, start, size, to_planes(ids), *map(list, zip(*docs)))
             return pd.DataFrame([row], columns=["part", "start", "n_ids", "planes", "doc_ids", "doc_starts", "doc_sizes"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder(tokenizer).encode(text or "") + end
-                docs.append((doc_id, reached, len(ids) // _ID.itemsize))
-                reached += len(ids) // _ID.itemsize
-                waiting += ids
-                while reached - start >= ids_per_block:
-                    yield block(ids_per_block)
-                    start += ids_per_block
-                    del waiting[: ids_per_block * _ID.itemsize]
-                    docs = [doc for doc in docs if doc[1] + doc[2] > start]
+        for doc_id, text_ids in _encoded(batches, encoder(tokenizer)):
+            ids = text_ids + end
+            docs.append((doc_id, reached, len(ids) // _ID.itemsize))
+            reached += len(ids) // _ID.itemsize
+            waiting += ids
+            while reached - start >= ids_per_block:
+                yield block(ids_per_block)
+                start += ids_per_block
+                del waiting[: ids_per_block * _ID.itemsize]
+                docs = [doc for doc in docs if doc[1] + doc[2] > start]
         if reached > start:
             yield block(reached - start)
 

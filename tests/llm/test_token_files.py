@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from civlink.llm import jobs, token_files
 from civlink.llm.token_counts import read_tokenizer
 
-PIECES = ["a", "the", "ing", " ", "  ", "\n", "\t", "'s", "'", "é", "日本", "\x1c", "\x85", " ", "　", "1", "!", "##", "😀", "\x00"]
+PIECES = ["a", "the", "ing", " ", "  ", "\n", "\t", "'s", "'", "é", "日本", "\x1c", "\x85", " ", "　", "1", "!", "##", ".'", "_", "×", "о", "😀", "\x00"]
 
 
 def _library():
@@ -26,9 +26,9 @@ def _ids(library, text):
 def test_parts_between_spaces_encode_like_whole_texts():
     rng, library = random.Random(8), _library()
     encoder = token_files.TextEncoder(read_tokenizer())
-    for i in range(3000):
-        text = "".join(rng.choices(PIECES + ["<|endoftext|>"] * (i % 2), k=rng.randrange(25)))
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _ids(library, text)[:-1], text
+    texts = ["".join(rng.choices(PIECES + ["<|endoftext|>"] * (i % 2), k=rng.randrange(25))) for i in range(6000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == _ids(library, text)[:-1], text
 
 
 def test_planes_round_trip():
