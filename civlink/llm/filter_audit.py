@@ -28,6 +28,7 @@ LEAST_DISTINCT_PERCENT = 80
 MOST_CAPITALS_PERCENT = 10
 MARKUP = "[#$%&*|]"
 COPY = "E"
+ROWS_PER_SHARE = 500
 
 
 def text_failures(text: Column) -> dict[str, Column]:
@@ -45,15 +46,19 @@ def text_failures(text: Column) -> dict[str, Column]:
 def copies(docs: DataFrame, hashes: DataFrame) -> DataFrame:
     """The doc_id of every row whose text a row with a smaller doc_id has.
 
-    `hashes` has the column hash, that of each row's text; only texts whose hash occurs
-    twice are compared.
+    `hashes` has the column hash, that of each row's text. Only texts whose hash occurs
+    twice are fetched and compared, and the rows of a hash are dealt into shares of about
+    ROWS_PER_SHARE, each of which meets its own copy of the first row.
     """
-    repeated = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    candidates = docs.withColumn("hash", F.xxhash64("text")).join(repeated, "hash", "left_semi")
-    firsts = candidates.groupBy("hash", "text").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    row, earlier = candidates.alias("row"), firsts.alias("earlier")
-    same = (F.col("row.hash") == F.col("earlier.hash")) & (F.col("row.text") == F.col("earlier.text"))
-    return row.join(earlier, same & (F.col("earlier.first") < F.col("row.doc_id")), "left_semi").select("doc_id")
+    repeated = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that Spark knows its size before it decides whether texts have to move.
+    repeated = stored(repeated.select("hash", F.ceil(F.col("n") / ROWS_PER_SHARE).alias("shares")), "repeated")
+    candidates = docs.withColumn("hash", F.xxhash64("text")).join(repeated, "hash")
+    firsts = candidates.groupBy("hash", "text", "shares").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = firsts.select("*", F.explode(F.sequence(F.lit(1), F.col("shares"))).alias("share"))
+    row = candidates.withColumn("share", 1 + F.pmod(F.xxhash64("doc_id"), F.col("shares"))).alias("row")
+    same = [F.col(f"row.{name}") == F.col(f"earlier.{name}") for name in ("hash", "share", "text")]
+    return row.join(firsts.alias("earlier"), [*same, F.col("earlier.first") < F.col("row.doc_id")], "left_semi").select("doc_id")
 
 
 def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
