@@ -55,7 +55,7 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, learned from the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return toxicity.grade(docs, toxicity.train(docs.join(labels, "doc_id"))).drop("text")
+    return toxicity.grade(docs, toxicity.train(docs, labels)).drop("text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like good text, learned from the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
-    return quality.judge(docs, quality.train(docs.join(labels, "doc_id"))).drop("text")
+    return quality.judge(docs, quality.train(docs, labels)).drop("text")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

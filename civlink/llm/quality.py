@@ -7,7 +7,8 @@ score, whatever the sample suggests. Fitted trees are flat arrays of split featu
 and thresholds, so a batch of documents walks down all trees with array look-ups.
 
 Defined results: a NULL text counts as one without words and fails the plain rules;
-without labels of both kinds the trees accept everything.
+without labels of both kinds the trees accept everything. Columns named like the results
+are replaced, others kept; texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civlink.llm.samples import labelled_texts
 from civlink.llm.words import shingle_hashes, word_hashes
 
 LEAST_WORDS = 50
@@ -26,8 +28,8 @@ MOST_REPEATED_PERCENT = 50
 REPEAT_WIDTH = 3
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
-# Labelled documents that training reads at most, chosen by a hash of their text.
-SAMPLE = 20_000
+# Distinct labelled texts of each kind that training reads at most.
+SAMPLE_PER_LABEL = 10_000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Statistics the trees see, and how each may move the score: -1 never up, 0 freely.
@@ -157,19 +159,17 @@ def fit_trees(x: np.ndarray, good: np.ndarray, signs: np.ndarray) -> Trees:
     return Trees(base, *map(np.array, zip(*grown)))
 
 
-def train(labelled: DataFrame) -> Trees:
-    """Fit the trees to rows (text, quality) with quality 1 or 0.
+def train(labelled: DataFrame, labels: DataFrame | None = None) -> Trees:
+    """Fit the trees to rows (text, quality) with quality 1 or 0, or to (doc_id, text) and labels (doc_id, quality).
 
-    Reads at most about SAMPLE texts; the driver receives their statistics only.
+    Reads at most SAMPLE_PER_LABEL distinct texts of each kind; the driver receives their statistics only.
     """
 
     @F.pandas_udf("array<double>")
     def statistics(texts: pd.Series) -> pd.Series:
         return pd.Series([count(text)[1] for text in texts], dtype=object)
 
-    labelled = labelled.select("text", "quality").where("text IS NOT NULL AND quality IN (0, 1)")
-    share = min(1.0, SAMPLE / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = labelled_texts(labelled, "quality", SAMPLE_PER_LABEL, labels)
     rows = sample.select("quality", statistics("text").alias("x")).collect()
     good = np.array([r["quality"] for r in rows], float)
     if len(set(good)) < 2:

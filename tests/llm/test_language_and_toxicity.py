@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from civlink.llm import language, quality, toxicity
+import numpy as np
+
+from civlink.llm import language, quality, samples, toxicity
 
 SOUNDS = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "eit", "ber"], "cc": ["ção", "nho", "lha", "que"]}
 
@@ -60,6 +62,78 @@ def test_toxicity_without_labels_or_text(spark):
     assert [(r["severity"], r["toxic"]) for r in toxicity.grade(docs, toxicity.train(docs)).collect()] == [(0.0, False)] * 3
 
 
+def test_copies_do_not_fill_the_sample(spark, monkeypatch):
+    # Texts made up for the test.
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_LABEL", 50)
+    rng = random.Random(4)
+    rows = [(i, _text(rng, "aa", 9) + (f" grumblix {i}" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(900)]
+    rows += [(1000 + i, "one grumblix copied", 1) for i in range(20_000)] + [(5, None, 1), (None, "x", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = docs.select("doc_id", "toxic")
+    sample = samples.labelled_texts(docs.drop("toxic"), "toxic", 50, labels).collect()
+    assert sorted(r["toxic"] for r in sample) == [0] * 50 + [1] * 50
+    assert len({r["text"] for r in sample}) == 100
+    found = toxicity.grade(docs.withColumnRenamed("toxic", "label"), toxicity.train(docs.drop("toxic"), labels))
+    # So few texts do not teach every word.
+    assert found.where("doc_id < 900 AND toxic != (label = 1)").count() <= 9
+
+
+def test_one_kind_of_label_or_none(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, "c d"), (3, "word " * 60)], "doc_id long, text string")
+    for kinds in ([], [(1, 1), (2, 1)], [(1, 0), (2, None), (9, 1)]):
+        labels = spark.createDataFrame(kinds, "doc_id long, toxic int")
+        assert {r["toxic"] for r in toxicity.grade(docs, toxicity.train(docs, labels)).collect()} == {False}
+        assert quality.judge(docs, quality.train(docs, labels.withColumnRenamed("toxic", "quality"))).count() == 3
+    empty = docs.where("false")
+    assert toxicity.grade(empty, toxicity.train(empty, labels)).count() == 0
+    assert quality.judge(empty, quality.train(empty, labels.withColumnRenamed("toxic", "quality"))).count() == 0
+
+
+def _slope(rows, columns, grades, width, weights, thresholds, i):
+    """How the penalised likelihood changes with one value, by trying values beside it."""
+
+    def likelihood(values):
+        w, t = values[:width], np.concatenate([[-np.inf], values[width:], [np.inf]])
+        scores = np.bincount(rows, w[columns], len(grades))
+        below = 1 / (1 + np.exp(np.clip(np.subtract.outer(scores, t), -700, 700)))
+        each = np.arange(len(grades))
+        return np.log(below[each, grades + 1] - below[each, grades]).mean() - toxicity.RIDGE * (w**2).sum() / 2
+
+    step = np.zeros(width + len(thresholds))
+    step[i] = 1e-4
+    values = np.concatenate([weights, thresholds])
+    return (likelihood(values + step) - likelihood(values - step)) / 2e-4
+
+
+def test_ordinal_fit_ends_where_the_likelihood_is_flat():
+    rng = np.random.default_rng(5)
+    present = rng.random((800, 6)) < 0.4
+    scores = present @ np.array([2.0, -1, 0.5, 0, 1, -2]) + rng.logistic(size=800)
+    grades = np.digitize(scores, [0, 1.5, 3])
+    rows, columns = np.nonzero(present)
+    weights, thresholds = toxicity.fit_ordinal(rows, columns, grades, 6)
+    slopes = [_slope(rows, columns, grades, 6, weights, thresholds, i) for i in range(9)]
+    assert np.abs(slopes).max() < 2e-3
+
+
+def _walk(trees, x):
+    """One row's score, node by node."""
+    total = trees.base
+    for features, thresholds, leaves in zip(trees.features, trees.thresholds, trees.leaves):
+        node = 0
+        while node < len(features):
+            node = 2 * node + (2 if x[features[node]] > thresholds[node] else 1)
+        total += leaves[node - len(features)]
+    return total
+
+
+def test_flat_trees_score_like_a_walk_through_them():
+    rng = np.random.default_rng(6)
+    x = rng.random((500, len(quality.STATISTICS)))
+    trees = quality.fit_trees(x, (x[:, 1] > 0.4).astype(float), np.array(list(quality.STATISTICS.values())))
+    assert np.allclose(trees.score(x), [_walk(trees, row) for row in x])
+
+
 def _counts(text):
     """The same statistics, word by word."""
     words = text.split() if text else []
@@ -80,8 +154,6 @@ def test_text_statistics():
 
 
 def test_quality_trees_are_monotonic_and_accurate(spark):
-    import numpy as np
-
     rng = np.random.default_rng(4)
     x = rng.random((3000, len(quality.STATISTICS)))
     signs = np.array(list(quality.STATISTICS.values()))
