@@ -117,16 +117,16 @@ def _with_bucket(df: DataFrame, band_days: int, probe_side: bool) -> DataFrame:
 
 
 def _shared_prefix_pairs(
-    p: DataFrame, r: DataFrame, cell: Sequence[str], profile: str, close: Column, pairs_per_task: int
+    p: DataFrame, r: DataFrame, cell: Sequence[str], profile: str, close: Column, pairs_per_task: int, ids: Sequence[str] = LINE_KEY
 ) -> DataFrame:
-    """(line key, _row): pairs of one cell that share a prefix bigram of `profile` and are `close`.
+    """(ids, _row): pairs of one cell that share a prefix bigram of `profile` and are `close`; `ids` name a row of p.
 
     Both sides become one narrow row per prefix bigram, holding ids and birth times
     only, and are joined on (cell, bigram). A pair appears once per shared bigram.
     Cells of more than `pairs_per_task` pairs are split into slices.
     """
     key = [*cell, "_tok"]
-    pt = p.select(*cell, *LINE_KEY, F.col("birth_ts").alias("p_birth_ts"), F.explode(profile).alias("_tok"))
+    pt = p.select(*cell, *ids, F.col("birth_ts").alias("p_birth_ts"), F.explode(profile).alias("_tok"))
     rt = r.select(*cell, "_row", F.col("birth_ts").alias("r_birth_ts"), F.explode(profile).alias("_tok"))
     rc = rt.groupBy(*key).agg(F.count(F.lit(1)).alias("_rn"))
     pc = pt.groupBy(*key).agg(F.count(F.lit(1)).alias("_pn"))
@@ -142,10 +142,10 @@ def _shared_prefix_pairs(
     )
     pt = pt.join(split, key, "left").select(
         *pt.columns,
-        F.coalesce(F.pmod(F.xxhash64(*LINE_KEY), F.col("_np")), F.lit(0)).alias("_ps"),
+        F.coalesce(F.pmod(F.xxhash64(*ids), F.col("_np")), F.lit(0)).alias("_ps"),
         F.explode(F.coalesce(F.sequence(F.lit(0), F.col("_nr") - 1), none)).alias("_rs"),
     )
-    return pt.join(rt, [*key, "_rs", "_ps"]).where(close).select(*LINE_KEY, "_row")
+    return pt.join(rt, [*key, "_rs", "_ps"]).where(close).select(*ids, "_row")
 
 
 def prepare_registry_side(
@@ -164,6 +164,39 @@ def prepare_registry_side(
     return order, materialize(r.select("*", row))
 
 
+def similar_rows(
+    rows: DataFrame, id_column: str, rules: Sequence[Rule], pairs_per_task: int = DEFAULT_PAIRS_PER_TASK
+) -> DataFrame:
+    """(a, b): rows of one table that a fuzzy rule would pair with each other, a below b.
+
+    `rules` share block and name columns, and `id_column` is unique. The join is that
+    of candidate_pairs with the table on both sides; each pair is compared from its
+    smaller id only.
+    """
+    block, names, band, top = side_key(rules)
+    order = bigram_order(rows, list(dict.fromkeys(names)))
+    r = materialize(_profiled(rows, [id_column], block, names, order, top, dedupe=False).withColumnRenamed(id_column, "_row"))
+    p = r.withColumnRenamed("_row", "_id")
+    apart = F.abs(F.unix_seconds("p_birth_ts") - F.unix_seconds("r_birth_ts"))
+    close = apart < F.lit(band * SECONDS_PER_DAY) if band > 0 else F.col("p_birth_ts") == F.col("r_birth_ts")
+    sides = _with_bucket(p, band, True), _with_bucket(r, band, False)
+    once = close & (F.col("_id") < F.col("_row"))
+    parts = [_shared_prefix_pairs(*sides, [*block, "_bucket"], profile, once, pairs_per_task, ["_id"]) for profile in ("_pre_full", "_pre_given")]
+    pairs = reduce(DataFrame.unionByName, parts).distinct()
+    for side, key in (("p", "_id"), ("r", "_row")):
+        columns = [F.col(c).alias(f"{side}_{c}") for c in ("birth_ts", "_given", "_sur", "_full")]
+        pairs = pairs.join(r.select(F.col("_row").alias(key), *columns), key)
+    d = name_distances("p__given", "p__sur", "p__full", "r__given", "r__sur", "r__full")
+    scored = pairs.select("*", d.alias("_d"))
+    score = name_score(F.col("_d.given_dist"), F.col("_d.surname_dist"), F.col("_d.full_dist"))
+    accepted = F.lit(False)
+    for rule in rules:
+        days = int(rule.band_days or 0)
+        near = apart < F.lit(days * SECONDS_PER_DAY) if days else F.col("p_birth_ts") == F.col("r_birth_ts")
+        accepted = accepted | (near & passes(score, float(rule.max_score)))
+    return scored.where(accepted).select(F.col("_id").alias("a"), F.col("_row").alias("b"))
+
+
 def side_key(rules: Sequence[Rule]) -> tuple:
     """What a registry side depends on, for a group of fuzzy rules sharing one join."""
     names = _name_roles(rules[0])
