@@ -32,19 +32,19 @@ class LinkResult:
     report: DataFrame
     exact: DataFrame
     lines: DataFrame
-    registry: DataFrame
+    registry: DataFrame | None
 
 
 @dataclass
 class RegistryIndex:
     """The registry half of every rule's join, built once and reused across many line sets.
 
-    registry: prepared registry rows; exact_keys: the usable (rule, key,
+    registry: prepared registry rows, None for a stored index; exact_keys: the usable (rule, key,
     registry_id) rows of the exact rules; fuzzy_sides: per group of fuzzy rules,
     the bigram order and the bucketed, prefixed registry rows.
     """
 
-    registry: DataFrame
+    registry: DataFrame | None
     exact_keys: DataFrame | None
     fuzzy_sides: dict
     fill_names: bool = True
@@ -93,7 +93,7 @@ def link_prepared(
 
 
 def link(
-    registry_raw: DataFrame,
+    registry_raw: DataFrame | None,
     probe_raw: DataFrame,
     rules: Sequence[Rule],
     fill_names: bool = True,
