@@ -21,9 +21,9 @@ from civlink.operators.exact import LINE_KEY
 from civlink.operators.prepare import prepare_probe, prepare_registry
 from civlink.operators.report import linkage_report
 from civlink.operators.rules import Rule, exact_rules, fuzzy_rules
-from civlink.operators.setops import prune_registry, unmatched
+from civlink.operators.setops import unmatched
 from civlink.plans.inputs import LinkageInputs
-from civlink.session import materialize
+from civlink.session import materialize, output_dir, stored
 from civlink.sources.csv_files import write_csv
 from civlink.sources.tables import PROBE_FIELDS
 
@@ -81,32 +81,35 @@ def link_batches(registry_raw: DataFrame, probe_raw: DataFrame, batches: DataFra
     return matches, unmatched(lines, matches), lines, table
 
 
-def link_submitted_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches of every known batch's lines under the rules its fields allow."""
-    src = LinkageInputs(spark, data_dir)
-    matches, _, _, _ = link_batches(src.registry_raw(), src.probe_raw(), src.batches(), src.rules())
-    return matches
+def removed_people(matches: DataFrame, table: DataFrame) -> DataFrame:
+    """(batch_id, registry_id): whom each pruning batch removes, as exactly one of its lines found them."""
+    asked = table.where("prune_registry").select("batch_id")
+    pairs = matches.join(asked, "batch_id", "left_semi").select(*LINE_KEY, "registry_id").distinct()
+    return pairs.groupBy("batch_id", "registry_id").agg(F.count("*").alias("lines")).where("lines = 1").drop("lines")
 
 
-def write_batch_linkage(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write per-batch matches, unmatched lines and reports, and pruned registry copies.
+def link_submitted_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Matches of every known batch's lines under the rules its fields allow.
 
-    Matches, unmatched lines and reports are CSV folders partitioned by
-    batch_id. A pruned registry copy is written for each batch asking for one:
-    the distinct registry rows without the people whom exactly one of that
-    batch's lines identified.
+    Writes `matches`, `unmatched` and `report` as CSV with a subfolder per batch, large
+    batches by many tasks, and the Parquet table `removed`: whom each batch that asks for
+    pruning removes from its registry copy, which pruned_copy() then gives. The folder is
+    `out_dir`, else a new one under the checkpoint folder.
     """
     src = LinkageInputs(spark, data_dir)
     rules = src.rules()
-    registry_raw = src.registry_raw()
-    matches, missing, _, table = link_batches(registry_raw, src.probe_raw(), src.batches(), rules)
-    base = out_dir.rstrip("/")
-    write_csv(matches.repartition("batch_id"), f"{base}/matches", partition_by=["batch_id"])
-    write_csv(missing.drop(ALLOWED).repartition("batch_id"), f"{base}/unmatched", partition_by=["batch_id"])
-    exact_codes = [r.code for r in exact_rules(rules)]
-    report = linkage_report(matches, missing, exact_codes, by=["batch_id"])
-    write_csv(report.repartition("batch_id"), f"{base}/report", partition_by=["batch_id"])
-    pruning = table.where(F.col("prune_registry")).select("batch_id")
-    for row in pruning.toLocalIterator():
-        one = matches.where(F.col("batch_id") == row["batch_id"])
-        write_csv(prune_registry(registry_raw, one), f"{base}/registry/batch_id={row['batch_id']}")
+    matches, missing, _, table = link_batches(src.registry_raw(), src.probe_raw(), src.batches(), rules)
+    missing = missing.drop(ALLOWED)
+    base = (out_dir or output_dir(spark, "batch-linkage")).rstrip("/")
+    report = linkage_report(matches, missing, [r.code for r in exact_rules(rules)], by=["batch_id"])
+    for name, rows in (("matches", matches), ("unmatched", missing), ("report", report)):
+        write_csv(rows.hint("rebalance", "batch_id"), f"{base}/{name}", partition_by=["batch_id"])
+    stored(removed_people(matches, table), "removed", base)
+    return matches
+
+
+def pruned_copy(registry_raw: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The distinct registry rows without the people that a linked batch removes."""
+    removed = registry_raw.sparkSession.read.parquet(f"{out_dir.rstrip('/')}/removed").where(F.col("batch_id") == batch_id)
+    gone = removed.select(F.col("registry_id").alias("national_id"))
+    return registry_raw.distinct().join(gone, "national_id", "left_anti").select(registry_raw.columns)

@@ -18,7 +18,7 @@ DATE_COLUMNS = ("birth_date", "death_date")
 # '' or only white space (space, tab, newline, carriage return, form feed, vertical tab).
 BLANK_PATTERN = r"^\s*$"
 # Ten characters 0-9.
-ID_PATTERN = r"^[0-9]{10}$"
+ID_PATTERN = r"^[0-9]{10}\z"
 
 
 def registry_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

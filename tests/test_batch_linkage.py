@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from civlink.operators.rules import applicable_rules
-from civlink.plans.batch_linkage import link_submitted_batches
+from civlink.operators.setops import prune_registry
+from civlink.plans.batch_linkage import link_submitted_batches, pruned_copy
 from civlink.plans.inputs import LinkageInputs
 from civlink.plans.linkage import link
+from civlink.sources.csv_files import read_csv
 from civlink.sources.tables import PROBE_FIELDS
 
 
@@ -45,3 +47,26 @@ def test_matches_per_field_set(spark, data_root):
         for r in link_submitted_batches(spark, folder).collect()
     }
     assert got == expected
+
+
+def test_written_outputs_per_batch(spark, data_root, tmp_path):
+    src = LinkageInputs(spark, f"{data_root}/sf0.001")
+    out = f"{tmp_path}/out"
+    matches = link_submitted_batches(spark, f"{data_root}/sf0.001", out)
+    key = ["batch_id", "line_no"]
+    written = read_csv(spark, f"{out}/matches", matches.select("line_no", "registry_id", "rule", "score", "batch_id").schema)
+    assert sorted(map(str, written.select(matches.columns).collect())) == sorted(map(str, matches.collect()))
+
+    lines = src.probe_raw().join(src.batches(), "batch_id", "left_semi").select(key).distinct()
+    missing = spark.read.option("header", "true").csv(f"{out}/unmatched").selectExpr("CAST(batch_id AS long)", "CAST(line_no AS long)")
+    assert sorted(missing.collect()) == sorted(lines.join(matches, key, "left_anti").collect())
+    report = spark.read.option("header", "true").csv(f"{out}/report")
+    assert {int(r["batch_id"]) for r in report.select("batch_id").collect()} == {r["batch_id"] for r in lines.collect()}
+
+    pruning = [r["batch_id"] for r in src.batches().where("prune_registry").join(matches, "batch_id", "left_semi").collect()]
+    for batch_id in pruning[:2]:
+        expected = prune_registry(src.registry_raw(), matches.where(F.col("batch_id") == batch_id))
+        copy = pruned_copy(src.registry_raw(), out, batch_id)
+        assert copy.count() == expected.count() and copy.exceptAll(expected.select(copy.columns)).count() == 0
+    other = src.batches().where("NOT prune_registry").first()["batch_id"]
+    assert pruned_copy(src.registry_raw(), out, other).count() == src.registry_raw().distinct().count()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from civlink.functions.dates import day_gap, parse_ymd, readable_ymd
 from civlink.functions.names import filled_full_name, initials, joined_name, username
+from civlink.plans.quality import ID_PATTERN
 
 UTC = dt.timezone.utc
 
@@ -96,3 +97,8 @@ def test_day_gap_is_symmetric_and_fractional(spark):
     got = df.select(day_gap(a, b).alias("x"), day_gap(b, a).alias("y")).first()
     assert got["x"] == got["y"] == 30.5
     assert df.select(day_gap(a, F.lit(None).cast("timestamp"))).first()[0] is None
+
+
+def test_an_id_with_a_line_break_is_malformed(spark):
+    ids = spark.createDataFrame([("0123456789",), ("0123456789\n",), ("012345678",), ("01234567890",)], "id string")
+    assert [r[0] for r in ids.select(F.col("id").rlike(ID_PATTERN)).collect()] == [True, False, False, False]
