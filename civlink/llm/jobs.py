@@ -20,6 +20,7 @@ from civlink.llm import (
     toxicity,
     url_filter,
 )
+from civlink.session import stored
 
 # Which sites page_verdicts admits: (host, start of the path, verdict).
 SITE_RULES = [
@@ -64,7 +65,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     position is the moment at which a document is first read; those never read come last.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
-    mixed = mixing.mix(docs).withColumn("position", F.get("passes", F.lit(0))["position"])
+    # The texts are read once; the mix goes over their sizes several times.
+    mixed = mixing.mix(stored(docs, "sizes")).withColumn("position", F.get("passes", F.lit(0))["position"])
     return mixed.orderBy(F.asc_nulls_last("position"), "doc_id").select(
         "doc_id", "size", "source_size", "target", "taken", "position", "passes"
     )
