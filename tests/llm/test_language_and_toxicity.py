@@ -34,6 +34,20 @@ def test_language_of_odd_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, unlabelled).collect()} == {"und"}
 
 
+def test_filters_count_like_exact_sets():
+    rng = random.Random(11)
+    typical = {lang: language.ngrams(_text(rng, lang, 400)) for lang in SOUNDS}
+    model = language.LanguageModel.build(typical)
+    wrong = model.false_positive_rates()
+    for _ in range(200):
+        text = " ".join(_text(rng, lang, rng.randrange(1, 30)) for lang in rng.sample(list(SOUNDS), 2))
+        grams = language.ngrams(text)
+        shares = {lang: np.isin(grams, known).mean() for lang, known in typical.items()}
+        found, score = model.predict(text, wrong)
+        assert abs(score - max(shares.values())) < 0.03
+        assert shares[found] > max(shares.values()) - 0.03
+
+
 def test_more_than_64_languages():
     model = language.LanguageModel.build({f"l{i}": language.ngrams(f"word{i}x{i}") for i in range(70)})
     assert model.predict("word69x69", model.false_positive_rates())[0] == "l69"
