@@ -64,19 +64,6 @@ def bigram_profile(s: Column | str) -> Column:
     return F.when(codes.isNotNull(), F.struct(keys.alias("keys"), counts.alias("counts"), norm.alias("norm")))
 
 
-def profile_distance(a: Column, b: Column) -> Column:
-    """Bigram cosine distance of two bigram_profile structs; 1.0 when either is NULL."""
-    ka, kb = a.getField("keys"), b.getField("keys")
-    ca, cb = a.getField("counts"), b.getField("counts")
-    dot = F.aggregate(
-        F.array_intersect(ka, kb),
-        F.lit(0).cast("long"),
-        lambda acc, k: acc + F.element_at(ca, F.array_position(ka, k).cast("int")) * F.element_at(cb, F.array_position(kb, k).cast("int")),
-    )
-    dist = F.lit(1.0) - dot.cast("double") / a.getField("norm") / b.getField("norm")
-    return F.coalesce(F.when(a.isNotNull() & b.isNotNull(), dist), F.lit(1.0))
-
-
 def bigram_dot(a: Column, b: Column) -> Column:
     """Dot product of the count vectors of two bigram lists."""
     return F.aggregate(

@@ -143,21 +143,6 @@ def keep_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(counts, list(keys), "left_semi")
 
 
-def split_ambiguous(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those whose key value is unique and those sharing it.
-
-    NULL key parts group together here (as in SQL GROUP BY) even though they
-    never join.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    tagged = df.join(counts, [df[k].eqNullSafe(counts[k]) for k in keys], "inner").select(
-        df["*"], counts["_n"]
-    )
-    unique = tagged.where(F.col("_n") == 1).drop("_n")
-    ambiguous = tagged.where(F.col("_n") > 1).drop("_n")
-    return unique, ambiguous
-
-
 def match_on_keys(
     lines: DataFrame, registry: DataFrame, keys: Sequence[str], guarded: bool = False
 ) -> DataFrame:
