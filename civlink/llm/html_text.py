@@ -6,7 +6,8 @@ furniture does not count where most of the page's text stands under it. For ever
 other element the density is its characters outside links per tag. The element whose
 children have the largest sum of densities holds the text. An article or main element
 around it is taken whole, so short paragraphs are never lost. Without one, the text may
-be spread over the page, and all of it is taken but what consists mostly of links.
+be spread over the page, and all of it is taken but what consists mostly of links, and
+blocks beside the element found that are short against it and word a copyright or cookie notice.
 Other articles belong to the text from half of the lowest density on the way from the
 element found up to the page's body.
 
@@ -73,6 +74,14 @@ TEXT_MARKS = {"article", "content", "entry", "post", "story", "text", "title", "
 STATES = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled", "free"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "alertdialog", "menu", "menubar"}
 
+# How site footers and cookie notices are worded.
+NOTICE = re.compile(
+    r"(?:©|\(c\)|\bcopyright\b)[\s©,]*(?:19|20)\d\d\b|\ball rights reserved\b|\balle rechte vorbehalten\b|\btous droits réservés\b"
+    r"|\btodos los derechos reservados\b|\b(?:we|site|website|page) uses? cookies\b|\baccept (?:all )?cookies\b"
+    r"|\bcookie (?:policy|settings|preferences)\b",
+    re.IGNORECASE,
+)
+
 
 @dataclass
 class Element:
@@ -250,7 +259,19 @@ def _has_text(box: Element) -> bool:
     return box.chars - sum(block.chars for block in blocks) > 2 * links
 
 
-def _main_pieces(root: Element) -> bytearray:
+def _notices(beside: list[Element], pieces: list[str | None], density: float) -> list[Element]:
+    """The outermost blocks worded as notices that have less than half the characters of `density`."""
+    found, waiting = [], list(beside)
+    while waiting:
+        box = waiting.pop()
+        if box.chars >= density / 2:
+            waiting.extend(box.children)
+        elif box.name in BLOCKS and NOTICE.search(html.unescape("".join(piece or " " for piece in pieces[box.start : box.end]))):
+            found.append(box)
+    return found
+
+
+def _main_pieces(root: Element, pieces: list[str | None]) -> bytearray:
     """1 for each piece that belongs to the main text, 0 for the others."""
     best, largest, waiting, articles = root, (-1.0, False), [root], []
     while waiting:
@@ -275,11 +296,14 @@ def _main_pieces(root: Element) -> bytearray:
     keep(whole, True)
     if whole is root:
         beside = [child for inner, outer in zip(path, path[1:]) for child in outer.children if child is not inner]
+        notices = _notices(root.children if best is root else beside, pieces, largest[0])
         while beside:
             box = beside.pop()
             if box.name in BLOCKS and box.mostly_links():
                 keep(box, _has_text(box))
                 beside.extend(box.children)
+        for box in notices:
+            keep(box, False)
     reached = 0
     for article in sorted(articles, key=lambda a: a.start):
         if article.start >= reached and (whole is root or not whole.start <= article.start < whole.end):
@@ -293,7 +317,7 @@ def main_text(page: str | None) -> str:
     """The main text of one page, a line per block."""
     root, pieces = _parse(page or "")
     lines, block = [], []
-    for piece, kept in zip([*pieces, None], [*_main_pieces(root), 1]):
+    for piece, kept in zip([*pieces, None], [*_main_pieces(root, pieces), 1]):
         if piece is None:
             lines.append(" ".join(html.unescape("".join(block)).split()))
             block = []

@@ -65,6 +65,40 @@ def test_short_parts_and_loose_text_are_kept():
     assert html_text.main_text(f"{page}<div><p>Sources</p>{links}</div>").split("\n") == [*text, "Sources"]
 
 
+@pytest.mark.parametrize(
+    "notice",
+    [
+        "<div>Copyright 2024 Example. All rights reserved.</div>",
+        "<div><p>Example Ltd, 1 High Street</p><p>&copy; 2024</p></div>",
+        "<div><div>We use cookies to improve this page. <a>Settings</a></div></div>",
+        "<p>Tous droits réservés</p>",
+        "<table><tr><td>(c) 1999 Example</table>",
+    ],
+)
+@pytest.mark.parametrize(
+    "text",
+    [
+        "<div><h1>Title</h1>{0}{0}<p>The end.</p></div>",
+        "<h1>Title</h1>{0}{0}<p>The end.</p>",
+        "<div><div><h1>Title</h1>{0}{0}</div><div><p>The end.</p></div></div>",
+        "<table><tr><td><h1>Title</h1>{0}{0}<p>The end.</p></table>",
+        "<div><h1>Title</h1></div><div>{0}</div><div>{0}</div><div>The end.</div>",
+    ],
+)
+def test_unmarked_notices_go_and_short_parts_stay(text, notice):
+    text = text.format(f"<p>{LONG}</p>")
+    expected = ["Title", LONG.strip(), LONG.strip(), "The end."]
+    assert html_text.main_text(f"{notice}{text}").split("\n") == expected
+    assert html_text.main_text(f"<body>{text}{notice}</body>").split("\n") == expected
+
+
+def test_texts_about_notices_are_kept():
+    about = "<p>Copyright protects books.</p><p>Cookies need butter.</p>"
+    assert "butter" in html_text.main_text(f"<div><p>{LONG}</p></div><div>{about}</div>")
+    inside = f"<div><p>{LONG}</p><p>We use cookies, said the baker.</p><p>{LONG}</p></div>"
+    assert "baker" in html_text.main_text(f"<div>Menu</div>{inside}")
+
+
 def test_long_and_broken_pages():
     assert html_text.main_text("<div>" * 20_000 + "deep") == "deep"
     assert html_text.main_text("<b>x" * 20_000 + "</i>" * 2_000) == "x" * 20_000
