@@ -52,3 +52,9 @@ def prune_by_key(registry: DataFrame, lines: DataFrame, key: str = "national_id"
         .select("_k")
     )
     return reg.join(hits, reg[key] == hits["_k"], "left_anti")
+
+
+def sole_pairs(matches: DataFrame) -> DataFrame:
+    """(batch_id, line_no, registry_id) of the lines with exactly one pair."""
+    found = matches.groupBy("batch_id", "line_no").agg(F.count("*").alias("pairs"), F.min("registry_id").alias("registry_id"))
+    return found.where("pairs = 1").drop("pairs")
