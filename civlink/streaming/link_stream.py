@@ -8,11 +8,12 @@ micro-batch is linked on its own with the batch definitions. Each micro-batch
   line's rule (NULL when unmatched);
 - `matches/epoch=N`: their pairs.
 
-A line already present in an earlier epoch's `lines` is skipped, so a copy
-delivered again, however late, is linked once. Writes of an epoch overwrite
-that epoch's folders, and the stream's checkpoint records finished epochs, so
-a restart re-runs at most the unfinished epoch in place: nothing is repeated
-or lost. No watermark is used; late lines are never dropped.
+Spark's state store remembers which lines have arrived, so a copy delivered again,
+however late, is linked once, and no micro-batch reads what earlier ones wrote. The
+state holds one key per line, on the executors' disks (RocksDB) and in the stream's
+checkpoint. That checkpoint also records finished epochs: a restart re-runs at most the
+unfinished epoch, with the state from before it, and overwrites that epoch's folders, so
+nothing is repeated or lost. No watermark is used; late lines are never dropped.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from civlink.operators.exact import LINE_KEY
@@ -29,6 +31,8 @@ from civlink.plans.linkage import index_registry, link
 from civlink.session import materialize
 
 LINES_SCHEMA = "batch_id bigint, line_no bigint, received_at timestamp, rule string, epoch bigint"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MATCH_SCHEMA = "batch_id bigint, line_no bigint, registry_id string, rule string, score double, epoch bigint"
 
 
@@ -39,6 +43,23 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream that keeps its state in RocksDB; the session's own setting stays as it was.
+
+    A stream takes its settings when it starts, or from its checkpoint when it resumes.
+    """
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKS_DB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def link_stream(
     lines_stream: DataFrame,
     registry_raw: DataFrame,
@@ -46,7 +67,7 @@ def link_stream(
     out_dir: str,
     checkpoint_location: str,
     available_now: bool = True,
-):
+) -> StreamingQuery:
     """Start linking a stream of probe rows; returns the StreamingQuery.
 
     With available_now the query processes what is there and stops; else it
@@ -57,19 +78,17 @@ def link_stream(
     index = index_registry(registry_raw, rules)
 
     def link_epoch(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = _read(spark, f"{out}/lines", LINES_SCHEMA).where(F.col("epoch") < epoch_id).select(*LINE_KEY)
-        fresh = batch.dropDuplicates(list(LINE_KEY)).join(earlier, list(LINE_KEY), "left_anti")
-        fresh = materialize(fresh)
+        fresh = materialize(batch)
         result = link(registry_raw, fresh, rules, index=index)
         per_line = result.matches.groupBy(*LINE_KEY).agg(F.first("rule").alias("rule"))
         lines = fresh.select(*LINE_KEY, "received_at").join(per_line, list(LINE_KEY), "left")
-        lines.write.mode("overwrite").parquet(f"{out}/lines/epoch={epoch_id}")
-        result.matches.write.mode("overwrite").parquet(f"{out}/matches/epoch={epoch_id}")
+        _write(lines, f"{out}/lines/epoch={epoch_id}")
+        _write(result.matches, f"{out}/matches/epoch={epoch_id}")
 
-    writer = lines_stream.writeStream.foreachBatch(link_epoch).option("checkpointLocation", checkpoint_location)
+    new_lines = lines_stream.dropDuplicates(list(LINE_KEY))
+    writer = new_lines.writeStream.foreachBatch(link_epoch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, lines_stream.sparkSession)
 
 
 def stream_matches(spark: SparkSession, out_dir: str) -> DataFrame:
