@@ -213,7 +213,6 @@ def candidate_pairs(
     band_days: int,
     max_score: float,
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    branches: Sequence[str] = ("full", "given"),
     registry_side: tuple[dict[int, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Probe x registry pairs that can score below max_score, each once.
@@ -233,11 +232,8 @@ def candidate_pairs(
         close = apart < F.lit(band_days * SECONDS_PER_DAY)
     else:
         close = F.col("p_birth_ts") == F.col("r_birth_ts")
-    profiles = {"full": "_pre_full", "given": "_pre_given"}
     bucketed = _with_bucket(p, band_days, True)
-    parts = [_shared_prefix_pairs(bucketed, r, cell, profiles[b], close, pairs_per_task) for b in branches]
-    if not parts:
-        raise ValueError("choose at least one of the branches 'full' and 'given'")
+    parts = [_shared_prefix_pairs(bucketed, r, cell, profile, close, pairs_per_task) for profile in ("_pre_full", "_pre_given")]
     pairs = reduce(DataFrame.unionByName, parts).distinct()
     names_of = ["birth_ts", "_given", "_sur", "_full"]
     pairs = pairs.join(p.select(*LINE_KEY, *[F.col(c).alias(f"p_{c}") for c in names_of]), LINE_KEY)
@@ -276,14 +272,11 @@ def fuzzy_rule_pairs(
     registry: DataFrame,
     rules: Sequence[Rule],
     pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
-    branches: Sequence[str] = ("full", "given"),
     registry_sides: dict | None = None,
 ) -> DataFrame:
     """Passing pairs of every given fuzzy rule, each rule on its own.
 
-    With both branches every passing pair is found; with one branch only, pairs
-    found are exact but some passing pairs may be missed. `registry_sides`
-    maps side_key(group) to a prepare_registry_side result to reuse.
+    `registry_sides` maps side_key(group) to a prepare_registry_side result to reuse.
 
     One row per (line, registry_id, rule) with the rule's priority, the lowest
     score over that id's qualifying rows, and the day gap of a row reaching
@@ -296,7 +289,7 @@ def fuzzy_rule_pairs(
         top = max(float(r.max_score) for r in group)
         side = (registry_sides or {}).get(side_key(group))
         cand = candidate_pairs(
-            lines, registry, group[0].block_columns, names, band, top, pairs_per_task, branches, side
+            lines, registry, group[0].block_columns, names, band, top, pairs_per_task, side
         )
         scored = scored_pairs(cand)
         scored = scored.where(passes(F.col("score"), top))

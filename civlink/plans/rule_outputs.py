@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civlink.operators import exact as ex
 from civlink.operators import fuzzy as fz
+from civlink.operators.approximate import approximate_rule_pairs
 from civlink.operators.rules import STANDARD_RULES, exact_rules, fuzzy_rules, standard_rule
 from civlink.operators.setops import unmatched
 from civlink.plans.inputs import LinkageInputs
@@ -259,14 +260,11 @@ def approx_distinct_people_by_birth_year(spark: SparkSession, data_dir: str) ->
 
 
 def fuzzy_match_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A faster F02: only candidates sharing a rare bigram of the full names.
+    """A faster F02: only people whose full names share a bucket of min-hashes are compared.
 
-    The (line, id) pairs found are re-scored exactly over all registry rows of
-    the id, so every returned row is a row of F02; pairs that pass only
-    through the given-name and surname mean may be missed.
+    Every returned row is a row of F02; a few of F02's rows may be missing.
     """
     src = LinkageInputs(spark, data_dir)
     rest, registry, rules = _fuzzy_input(src)
-    rule = [r for r in fuzzy_rules(rules) if r.code == "F02"]
-    found = fz.fuzzy_rule_pairs(rest, registry, rule, branches=("full",))
-    return fz.rescore_pairs(found, rest, registry, rule[0])
+    rule = next(r for r in fuzzy_rules(rules) if r.code == "F02")
+    return approximate_rule_pairs(rest, registry, rule)
