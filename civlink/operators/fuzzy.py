@@ -40,6 +40,8 @@ from civlink.session import materialize
 
 SECONDS_PER_DAY = 86400
 DEFAULT_PAIRS_PER_TASK = 20_000_000
+# A list of up to so many cells (a few MB) is broadcast; a longer one is shuffled.
+MAX_BROADCAST_CELLS = 50_000
 
 
 def _name_roles(rule: Rule) -> tuple[str, str, str]:
@@ -132,8 +134,9 @@ def _shared_prefix_pairs(
     pc = pt.groupBy(*key).agg(F.count(F.lit(1)).alias("_pn"))
     nr, np_ = _split_counts(F.col("_rn"), F.col("_pn"), pairs_per_task)
     cells = rc.join(pc, key).select(*key, nr.alias("_nr"), np_.alias("_np"))
-    # Nearly all cells fit a task, so the list of those to split is short.
+    # Nearly all cells fit a task, so the list of those to split is short as a rule.
     split = materialize(cells.where("_nr > 1 OR _np > 1"))
+    split = F.broadcast(split) if split.count() <= MAX_BROADCAST_CELLS else split
     none = F.array(F.lit(0))
     rt = rt.join(split, key, "left").select(
         *rt.columns,

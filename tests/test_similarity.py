@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civlink.functions.similarity import char_set_cosine, name_distance, name_score, passes
+from civlink.operators import fuzzy
 from civlink.operators.fuzzy import fuzzy_rule_pairs
 from civlink.operators.rules import standard_rule
 
@@ -68,12 +69,14 @@ def _mutate(rng, s):
     return s + "H"
 
 
-@pytest.mark.parametrize("pairs_per_task, ansi", [(20_000_000, "true"), (20, "false")])
-def test_prefix_join_finds_every_passing_pair(spark, pairs_per_task, ansi):
+@pytest.mark.parametrize("pairs_per_task, ansi, broadcast_cells", [(20_000_000, "true", 50_000), (20, "false", 50_000), (20, "true", 0)])
+def test_prefix_join_finds_every_passing_pair(spark, monkeypatch, pairs_per_task, ansi, broadcast_cells):
     """The prefix-filtered join returns exactly the pairs a full comparison accepts.
 
-    Also when most cells are split into slices, and when ANSI mode is off.
+    Also when most cells are split into slices, when their list is too long to be
+    broadcast, and when ANSI mode is off.
     """
+    monkeypatch.setattr(fuzzy, "MAX_BROADCAST_CELLS", broadcast_cells)
     rng = random.Random(7)
     givens = ["ANA", "ANA MARIA", "JOSE", "JOSE LUIS", "MARIA", "LUIS", "EVA", "PEDRO PABLO", "SOFÍA", "ÑUSTA"]
     surnames = ["PEREZ LOPEZ", "LOPEZ PEREZ", "DE LA TORRE RUIZ", "RUIZ", "PAZ", "OÑA PAZ", "TORRES"]
