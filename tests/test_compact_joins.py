@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
+import numpy as np
+import pandas as pd
+
+from civlink.functions import profiles
 from civlink.operators.exact import LINE_KEY, explode_keys, key_bitmap, registry_keys, rule_pairs
 from civlink.operators.rules import Rule
 
@@ -19,3 +25,24 @@ def test_keys_that_no_line_has_are_dropped_before_the_join(spark):
     # m3 is the mother of two people, which the guarded rule refuses.
     pairs = rule_pairs(lines, registry, RULES).select("line_no", "registry_id", "rule").collect()
     assert sorted(map(tuple, pairs)) == [(1, "7", "A"), (2, "200", "B")]
+
+
+def test_names_compared_in_blocks_lose_no_pair(monkeypatch):
+    """Also with more different bigrams than the folded vectors have places."""
+    monkeypatch.setattr(profiles, "ROWS_AT_ONCE", 7)
+    rng = random.Random(3)
+    words = ["".join(chr(rng.randrange(65, 400)) for _ in range(rng.randrange(0, 9))) for _ in range(30)]
+
+    def side(n):
+        rows = [(rng.choice(words), rng.choice([*words, None]), rng.randrange(5) * 86_400_000_000) for _ in range(n)]
+        return pd.DataFrame([(g, s, None if s is None else f"{s} {g}", at) for g, s, at in rows], columns=["_given", "_sur", "_full", "_at"])
+
+    p, r = side(60), side(90)
+    i, j, found = profiles.near_names(p, r, 0.4, 2 * 86_400)
+    left, right = (x.ravel() for x in np.meshgrid(range(60), range(90), indexing="ij"))
+    given, sur, full = (profiles._distances(p[c].iloc[left], r[c].iloc[right]) for c in ("_given", "_sur", "_full"))
+    near = np.abs(p["_at"].to_numpy()[left] - r["_at"].to_numpy()[right]) < 2 * 86_400_000_000
+    expected = near & (np.minimum(full, (given + sur) / 2) < 0.4)
+    assert expected.sum() > 50
+    assert sorted(zip(i, j)) == list(zip(left[expected], right[expected]))
+    assert len(found) == len(i)
