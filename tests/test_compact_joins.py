@@ -46,3 +46,13 @@ def test_names_compared_in_blocks_lose_no_pair(monkeypatch):
     assert expected.sum() > 50
     assert sorted(zip(i, j)) == list(zip(left[expected], right[expected]))
     assert len(found) == len(i)
+
+
+def test_bigrams_are_counted_within_the_row(spark, tmp_path, capsys):
+    from civlink.plans.name_outputs import bigram_profiles
+
+    spark.createDataFrame([("AAAB",), ("AAAB",), ("Ñ",), (None,)], "full_name string").write.parquet(f"{tmp_path}/civil_registry.parquet")
+    out = bigram_profiles(spark, str(tmp_path))
+    assert sorted(map(tuple, out.collect())) == [("AAAB", "AA", 2, 5**0.5), ("AAAB", "AB", 1, 5**0.5)]
+    out.explain()
+    assert "Window" not in capsys.readouterr().out
