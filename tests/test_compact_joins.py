@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 from civlink.functions import profiles
-from civlink.operators.exact import LINE_KEY, explode_keys, key_bitmap, registry_keys, rule_pairs
+from civlink.operators.exact import LINE_KEY, explode_keys, key_bitmap, registry_keys, repeated_keys, rule_pairs
 from civlink.operators.rules import Rule
 
 RULES = [Rule("A", 1, "exact", ("national_id",)), Rule("B", 2, "exact", ("mother_id",), guarded=True)]
@@ -27,6 +27,13 @@ def test_keys_that_no_line_has_are_dropped_before_the_join(spark):
     assert sorted(map(tuple, pairs)) == [(1, "7", "A"), (2, "200", "B")]
 
 
+def test_keys_of_single_rows_are_not_grouped(spark):
+    registry = spark.createDataFrame([(f"{i}", f"{i}", f"m{max(i, 3)}") for i in range(5_000)], PERSON)
+    kept = repeated_keys(registry, RULES)
+    assert {("B", f"{i}") for i in range(4)} <= {(r["rule"], r["registry_id"]) for r in kept.collect()}
+    assert kept.count() < 100
+
+
 def test_names_compared_in_blocks_lose_no_pair(monkeypatch):
     """Also with more different bigrams than the folded vectors have places."""
     monkeypatch.setattr(profiles, "ROWS_AT_ONCE", 7)
