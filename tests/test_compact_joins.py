@@ -10,6 +10,7 @@ import pandas as pd
 from civlink.functions import profiles
 from civlink.operators.exact import LINE_KEY, explode_keys, key_bitmap, registry_keys, repeated_keys, rule_pairs
 from civlink.operators.rules import Rule
+from civlink.sources import tables
 
 RULES = [Rule("A", 1, "exact", ("national_id",)), Rule("B", 2, "exact", ("mother_id",), guarded=True)]
 PERSON = "registry_id string, national_id string, mother_id string"
@@ -27,6 +28,22 @@ def test_keys_that_no_line_has_are_dropped_before_the_join(spark):
     assert sorted(map(tuple, pairs)) == [(1, "7", "A"), (2, "200", "B")]
 
 
+def test_key_texts_are_not_shuffled(spark):
+    registry = spark.createDataFrame([("7", "7", "m3")], PERSON)
+    lines = spark.createDataFrame([(1, 1, "7", "m3")], "batch_id long, line_no long, national_id string, mother_id string")
+    keys = registry_keys(registry, RULES)
+    assert "array" not in {kind.partition("<")[0] for _, kind in keys.dtypes}
+    pairs = rule_pairs(lines, registry, RULES, registry_side=keys)
+    assert sorted((r["rule"], r["priority"], r["registry_id"]) for r in pairs.collect()) == [("A", 1, "7"), ("B", 2, "7")]
+
+
+def test_only_small_tables_are_dealt_out(spark, tmp_path, monkeypatch):
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_path}/t.parquet")
+    assert tables.read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() == tables.SMALL_TABLE_SPLITS
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 100)
+    assert tables.read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() == 1
+
+
 def test_keys_of_single_rows_are_not_grouped(spark):
     registry = spark.createDataFrame([(f"{i}", f"{i}", f"m{max(i, 3)}") for i in range(5_000)], PERSON)
     kept = repeated_keys(registry, RULES)
