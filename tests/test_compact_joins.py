@@ -10,6 +10,7 @@ import pandas as pd
 from civlink.functions import profiles
 from civlink.operators.exact import LINE_KEY, explode_keys, key_bitmap, registry_keys, repeated_keys, rule_pairs
 from civlink.operators.rules import Rule
+from civlink.plans import rule_outputs
 from civlink.sources import tables
 
 RULES = [Rule("A", 1, "exact", ("national_id",)), Rule("B", 2, "exact", ("mother_id",), guarded=True)]
@@ -44,6 +45,11 @@ def test_only_small_tables_are_dealt_out(spark, tmp_path, monkeypatch):
     assert tables.read_table(spark, str(tmp_path), "t").rdd.getNumPartitions() == 1
 
 
+def test_lines_are_prepared_once(spark, data_root):
+    left = rule_outputs.unmatched_after_exact(spark, f"{data_root}/sf0.001")
+    assert not [f for f in left.inputFiles() if "probe_records" in f]
+
+
 def test_keys_of_single_rows_are_not_grouped(spark):
     registry = spark.createDataFrame([(f"{i}", f"{i}", f"m{max(i, 3)}") for i in range(5_000)], PERSON)
     kept = repeated_keys(registry, RULES)
