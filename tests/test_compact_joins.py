@@ -8,7 +8,8 @@ import numpy as np
 import pandas as pd
 
 from civlink.functions import profiles
-from civlink.operators.exact import LINE_KEY, explode_keys, key_bitmap, registry_keys, repeated_keys, rule_pairs
+from civlink.operators import mistyped
+from civlink.operators.exact import LINE_KEY, explode_keys, in_bitmap, key_bitmap, registry_keys, repeated_keys, rule_pairs
 from civlink.operators.rules import Rule
 from civlink.plans import rule_outputs
 from civlink.sources import tables
@@ -50,6 +51,16 @@ def test_lines_are_prepared_once(spark, data_root):
     assert not [f for f in left.inputFiles() if "probe_records" in f]
 
 
+def test_ids_far_from_all_lines_are_not_joined(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(mistyped, "in_bitmap", lambda *a: kept.append(in_bitmap(*a)) or kept[-1], raising=False)
+    known = spark.createDataFrame([(f"{i * 7919:010d}",) for i in range(5_000)], "id string")
+    asked = spark.createDataFrame([("0000007918",), ("0000070919",)], "id string")
+    found = {tuple(r) for r in mistyped.near_ids(asked, known).collect()}
+    assert found == {("0000007918", "0000007919"), ("0000070919", "0000007919")}
+    assert kept[0].count() < 500
+
+
 def test_keys_of_single_rows_are_not_grouped(spark):
     registry = spark.createDataFrame([(f"{i}", f"{i}", f"m{max(i, 3)}") for i in range(5_000)], PERSON)
     kept = repeated_keys(registry, RULES)
