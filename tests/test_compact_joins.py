@@ -8,10 +8,10 @@ import numpy as np
 import pandas as pd
 
 from civlink.functions import profiles
-from civlink.operators import mistyped
+from civlink.operators import exact, mistyped
 from civlink.operators.exact import LINE_KEY, explode_keys, in_bitmap, key_bitmap, registry_keys, repeated_keys, rule_pairs
 from civlink.operators.rules import Rule
-from civlink.plans import rule_outputs
+from civlink.plans import incremental, rule_outputs
 from civlink.sources import tables
 
 RULES = [Rule("A", 1, "exact", ("national_id",)), Rule("B", 2, "exact", ("mother_id",), guarded=True)]
@@ -61,6 +61,13 @@ def test_ids_far_from_all_lines_are_not_joined(spark, monkeypatch):
     assert kept[0].count() < 500
 
 
+def test_new_batches_need_no_index_of_the_whole_registry(spark, data_root, tmp_path, monkeypatch):
+    bitmaps = []
+    monkeypatch.setattr(exact, "registry_keys", lambda r, rules, bitmap=None: bitmaps.append(bitmap) or registry_keys(r, rules, bitmap))
+    incremental.link_new_batches(spark, f"{data_root}/sf0.001", str(tmp_path), max_steps=1)
+    assert bitmaps and None not in bitmaps
+
+
 def test_keys_of_single_rows_are_not_grouped(spark):
     registry = spark.createDataFrame([(f"{i}", f"{i}", f"m{max(i, 3)}") for i in range(5_000)], PERSON)
     kept = repeated_keys(registry, RULES)
