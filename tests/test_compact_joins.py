@@ -104,3 +104,31 @@ def test_bigrams_are_counted_within_the_row(spark, tmp_path, capsys):
     assert sorted(map(tuple, out.collect())) == [("AAAB", "AA", 2, 5**0.5), ("AAAB", "AB", 1, 5**0.5)]
     out.explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_names_are_compared_only_near_in_time(monkeypatch):
+    folded = []
+    monkeypatch.setattr(profiles, "ROWS_AT_ONCE", 10)
+    monkeypatch.setattr(profiles, "_folded", lambda names, fold=getattr(profiles, "_folded", None): folded.append(len(names)) or fold(names), raising=False)
+    day = 86_400_000_000
+    people = pd.DataFrame({"_given": "ANA", "_sur": "PAZ", "_full": "PAZ ANA", "_at": [i * day for i in range(1_000)]})
+    line = people.iloc[[500]].reset_index(drop=True)
+    i, j, _ = profiles.near_names(line, people, 0.2, 3 * 86_400)
+    assert sorted(zip(i, j)) == [(0, n) for n in range(498, 503)]
+    assert 0 < sum(folded) < 100
+
+
+def test_lines_meet_people_across_the_border_of_a_cell(spark):
+    from civlink.operators.fuzzy import CELL_DAYS, fuzzy_rule_pairs
+    from civlink.operators.rules import standard_rule
+
+    def rows(ids, days):
+        made = [(*row, "ANA", "PAZ", "PAZ ANA", "F", day * 86_400) for row, day in zip(ids, days)]
+        names = ["given_names", "surnames", "full_name", "sex", "at"]
+        return spark.createDataFrame(made, [*(LINE_KEY if len(ids[0]) == 2 else ["registry_id"]), *names]).selectExpr("*", "timestamp_seconds(at) birth_ts")
+
+    days = [CELL_DAYS + d for d in (-40, -29, -1, 0, 1, 29, 30, 40)]
+    lines, people = rows([(1, n) for n in range(8)], days), rows([(f"{n}",) for n in range(8)], days)
+    found = fuzzy_rule_pairs(lines, people, [standard_rule("F02")]).select("line_no", "registry_id").collect()
+    expected = {(a, f"{b}") for a in range(8) for b in range(8) if abs(days[a] - days[b]) < 30}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
