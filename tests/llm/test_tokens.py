@@ -49,3 +49,13 @@ def test_counted_rows(spark):
     docs = spark.createDataFrame([(None, 7), ("", 8), ("The end.<|endoftext|>", 9)], "text string, n_tokens int")
     found = token_counts.count_prefixes(docs, token_counts.read_tokenizer()).collect()
     assert [r["n_tokens"] for r in found] == [0, 0, 4]
+
+
+def test_known_words_are_not_counted_again(monkeypatch):
+    counter = token_counts.PrefixCounter(token_counts.read_tokenizer())
+    text = "the cat  saw\n\n the other cat, and the other cat saw it"
+    first, asked = counter.steps(text), []
+    monkeypatch.setattr(counter, "_steps", lambda word, count=counter._steps: asked.append(word) or count(word))
+    assert counter.steps(text) == first
+    # Only words that share white space with the next one are looked at again.
+    assert all(word[0].isspace() for word in asked) and len(asked) < 4
